@@ -24,6 +24,7 @@ DATE_KEYS = ["min_reference_date", "max_reference_date", "report_date", "product
 INTEGER_KEYS = ["seed", "horizon"]
 
 DEFAULT_QUANTILE_WIDTHS = [0.5, 0.95]
+_NUMERIC_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 INTAKE_COLUMNS = ["config_path", "job_id", "task_id", "disease", "geo_value", "geo_type", "report_date",
                   "production_date", "min_reference_date", "max_reference_date", "as_of_date", "seed", "horizon",
@@ -90,7 +91,7 @@ def validation_issues(configs: DataFrame) -> DataFrame:
     for k in INTEGER_KEYS:
         bad.append((k, present[k] & ~_is_integral(_kind(f"$.{k}"))))
     widths = _typed("$.quantile_width", "array<variant>")
-    numeric_widths = F.forall(widths, lambda x: F.call_function("schema_of_variant", x).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"))
+    numeric_widths = F.forall(widths, lambda x: F.call_function("schema_of_variant", x).rlike(_NUMERIC_KINDS))
     bad.append(("quantile_width", present["quantile_width"] & ~F.coalesce(
         (_kind("$.quantile_width").startswith("ARRAY")) & numeric_widths, F.lit(False))))
     disease_ok = (_kind("$.disease") == "STRING") & _typed("$.disease", "string").isin(TASK_DISEASES)
@@ -126,7 +127,10 @@ def typed_tasks(checked: DataFrame) -> DataFrame:
     disease = _typed("$.disease", "string")
     thresholds = _typed("$.low_case_count_thresholds", "map<string,int>")
     as_of = F.try_to_date(F.substring(_typed("$.parameters.as_of_date", "string"), 1, 10), "yyyy-MM-dd")
-    widths = F.coalesce(_typed("$.quantile_width", "array<double>"), F.array(*[F.lit(w) for w in DEFAULT_QUANTILE_WIDTHS]))
+    numeric = F.forall(_typed("$.quantile_width", "array<variant>"),
+                       lambda x: F.call_function("schema_of_variant", x).rlike(_NUMERIC_KINDS))
+    widths = F.coalesce(F.when(numeric, _typed("$.quantile_width", "array<double>")),
+                        F.array(*[F.lit(w) for w in DEFAULT_QUANTILE_WIDTHS]))
     return checked.select(
         "config_path",
         _typed("$.job_id", "string").alias("job_id"),
