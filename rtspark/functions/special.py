@@ -1,0 +1,36 @@
+"""Vectorised log-gamma and digamma for the negative-binomial likelihood."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# Lanczos approximation coefficients (g = 7, n = 9), Numerical Recipes 3rd ed.
+_LANCZOS = np.array([0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.32342877765313,
+                     -176.61502916214059, 12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6,
+                     1.5056327351493116e-7])
+
+
+def lgamma(x: np.ndarray) -> np.ndarray:
+    """log Gamma(x) for x > 0."""
+    x = np.asarray(x, dtype=float)
+    z = x - 1.0
+    a = np.full_like(z, _LANCZOS[0])
+    for i in range(1, 9):
+        a = a + _LANCZOS[i] / (z + i)
+    t = z + 7.5
+    return 0.5 * np.log(2 * np.pi) + (z + 0.5) * np.log(t) - t + np.log(a)
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """psi(x) for x > 0: shift up by recurrence, then the asymptotic series."""
+    x = np.asarray(x, dtype=float).copy()
+    out = np.zeros_like(x)
+    small = x < 6.0
+    while np.any(small):
+        out[small] -= 1.0 / x[small]
+        x[small] += 1.0
+        small = x < 6.0
+    inv = 1.0 / x
+    inv2 = inv * inv
+    series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240 - inv2 / 132))))
+    return out + np.log(x) - 0.5 * inv - series

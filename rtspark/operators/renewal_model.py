@@ -1,0 +1,469 @@
+"""The Bayesian renewal model and its sampler: the per-chain kernel of the fit.
+
+Model, over a window of T days with L = 14 lead-in days of seeding infections:
+
+  lead-in      I[j] = exp(a + b j), j = 0..L-1;  a ~ N(log(ybar + 1), 1), b ~ N(0, 0.2)
+  log Rt       log R[t] = log R[1] + alpha * (z[2] + ... + z[t]),  z ~ N(0, 1),
+               R[1] log-normal with the configured mean and sd, alpha ~ half-normal(alpha_sd)
+  renewal      I[t] = R[t] * sum_{s>=1} g[s] I[t-s]
+  nowcast      N[t] = dow[weekday t] * sum_{s>=0} d[s] I[t-s],  dow = 7 softmax(w), w ~ N(0, 0.3)
+  observed     O[t] = N[t] * sum_{s=0}^{T-t} z_trunc[s]
+  likelihood   y[t] ~ NegBin(O[t], phi) for every non-NULL y[t];  log phi ~ N(log 20, 1.5)
+
+The random walk on log Rt is the Gaussian process of the model (a Brownian
+kernel). The renewal step over the window is a unit lower-triangular linear
+system (I - diag(R) G) x = c, solved directly; its adjoint gives the gradient
+with respect to Rt and the seeding in one more solve. Sampling is the No-U-Turn
+sampler with dual-averaging step-size adaptation (Hoffman and Gelman 2014,
+Algorithm 6), capped at ``max_treedepth`` doublings, with the metric adapted on
+this non-centred parameterisation, estimated as a dense metric
+in doubling windows during warmup (as Stan does). Forecasts hold R at its last window value.
+
+Equations follow Cori et al. 2013 (renewal), Abbott et al. 2020 (nowcast and
+truncation) and Gostic et al. 2020; they define this model, not a reproduction
+of any other program's numbers.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from rtspark.functions.special import digamma, lgamma
+
+LEAD_IN = 14
+DIVERGENCE = 1000.0
+
+
+@dataclass
+class ModelData:
+    y: np.ndarray            # window counts, NaN where masked or missing
+    gi: np.ndarray           # generation interval, gi[0] = 0
+    delay: np.ndarray        # reporting delay PMF
+    trunc: np.ndarray        # normalised right-truncation PMF
+    weekday0: int            # weekday of the window's first day (Monday = 0)
+    rt_mean: float = 1.0
+    rt_sd: float = 0.2
+    alpha_sd: float = 0.01
+
+    def __post_init__(self):
+        self.T = len(self.y)
+        self.L = LEAD_IN
+        self.obs = ~np.isnan(self.y)
+        self.y_obs = self.y[self.obs]
+        total = np.sum(self.trunc)
+        z = self.trunc / total if total > 0 else np.array([1.0])
+        cum = np.cumsum(z)
+        back = np.minimum(self.T - 1 - np.arange(self.T), len(z) - 1)
+        self.reported = cum[back]
+        sdlog2 = math.log(1.0 + (self.rt_sd / self.rt_mean) ** 2)
+        self.meanlog = math.log(self.rt_mean) - sdlog2 / 2
+        self.sdlog = math.sqrt(sdlog2)
+        level = np.nanmean(self.y[: min(self.T, 14)]) if np.any(self.obs[: min(self.T, 14)]) else np.nanmean(self.y)
+        self.level_mean = math.log((0.0 if np.isnan(level) else level) + 1.0)
+        n = self.L + self.T
+        lags = np.arange(n)[:, None] - np.arange(n)[None, :]
+        g = np.zeros(n)
+        g[: min(n, len(self.gi))] = self.gi[: min(n, len(self.gi))]
+        g[0] = 0.0
+        self.G = np.where(lags >= 0, g[np.clip(lags, 0, n - 1)], 0.0)
+        dd = np.zeros(n)
+        dd[: min(n, len(self.delay))] = self.delay[: min(n, len(self.delay))]
+        self.Dm = np.where(lags >= 0, dd[np.clip(lags, 0, n - 1)], 0.0)[self.L:, :]
+        self.weekday = (self.weekday0 + np.arange(self.T)) % 7
+        self.dim = 3 + (self.T - 1) + 1 + 1 + 7
+        self.gw = np.ascontiguousarray(self.G[self.L:, self.L:])
+        self.g_lead = np.ascontiguousarray(self.G[self.L:, :self.L])
+        self.g_lead_t = np.ascontiguousarray(self.g_lead.T)
+        self.dm_t = np.ascontiguousarray(self.Dm.T)
+        self.eye = np.eye(self.T)
+        self.lead_steps = np.arange(self.L, dtype=float)
+        self.lgamma_y1 = float(np.sum(lgamma(self.y_obs + 1.0)))
+
+
+def unpack(theta: np.ndarray, T: int):
+    a, b, log_r1 = theta[0], theta[1], theta[2]
+    z = theta[3: 3 + T - 1]
+    log_alpha, log_phi = theta[2 + T], theta[3 + T]
+    w = theta[4 + T: 11 + T]
+    return a, b, log_r1, z, log_alpha, log_phi, w
+
+
+def _softmax(w):
+    e = np.exp(w - w.max())
+    return e / e.sum()
+
+
+def forward(theta: np.ndarray, m: ModelData):
+    """Infections, Rt and expected counts for one parameter vector."""
+    T, L = m.T, m.L
+    a, b, log_r1, z, log_alpha, log_phi, w = unpack(theta, T)
+    alpha = math.exp(log_alpha)
+    cz = np.concatenate([[0.0], np.cumsum(z)])
+    log_r = log_r1 + alpha * cz
+    r = np.exp(np.clip(log_r, -20, 20))
+    lead = np.exp(np.clip(a + b * m.lead_steps, -30, 30))
+    gw = m.gw
+    c = m.g_lead @ lead
+    A = m.eye - r[:, None] * gw
+    x = np.linalg.solve(A, r * c)
+    x = np.maximum(x, 1e-10)
+    infections = np.concatenate([lead, x])
+    infectious = gw @ x + c
+    s = _softmax(w)
+    dow = 7.0 * s
+    conv = m.Dm @ infections
+    nowcast = dow[m.weekday] * conv
+    expected = nowcast * m.reported
+    return dict(alpha=alpha, cz=cz, log_r=log_r, r=r, lead=lead, A=A, x=x, infections=infections,
+                infectious=infectious, s=s, dow=dow, conv=conv, nowcast=nowcast, expected=expected,
+                phi=math.exp(log_phi))
+
+
+def log_density(theta: np.ndarray, m: ModelData):
+    """Log posterior (up to a constant) and its gradient."""
+    T, L = m.T, m.L
+    if not np.all(np.isfinite(theta)) or np.max(np.abs(theta)) > 1e6:
+        return -np.inf, np.zeros_like(theta)
+    a, b, log_r1, z, log_alpha, log_phi, w = unpack(theta, T)
+    try:
+        f = forward(theta, m)
+    except np.linalg.LinAlgError:
+        return -np.inf, np.zeros_like(theta)
+    phi, mu = f["phi"], np.maximum(f["expected"][m.obs], 1e-10)
+    y = m.y_obs
+    n_obs = y.size
+    log_share = np.log(phi / (phi + mu))
+    ratio = (y + phi) / (phi + mu)
+    ll = (np.sum(lgamma(y + phi)) - n_obs * math.lgamma(phi) - m.lgamma_y1 + phi * np.sum(log_share)
+          + np.sum(y * np.log(mu / (phi + mu))))
+    d_mu = y / mu - ratio
+    d_phi = (np.sum(digamma(y + phi)) - n_obs * float(digamma(np.array([phi]))[0]) + np.sum(log_share)
+             + n_obs - np.sum(ratio))
+    g_expected = np.zeros(T)
+    g_expected[m.obs] = d_mu
+    g_nowcast = g_expected * m.reported
+    g_dow = np.bincount(m.weekday, weights=g_nowcast * f["conv"], minlength=7)
+    g_conv = g_nowcast * f["dow"][m.weekday]
+    g_inf = m.dm_t @ g_conv
+    # Adjoint of the renewal solve: A^T lam = dL/dx.
+    try:
+        lam = np.linalg.solve(f["A"].T, g_inf[L:])
+    except np.linalg.LinAlgError:
+        return -np.inf, np.zeros_like(theta)
+    g_r = lam * f["infectious"]
+    g_lead = g_inf[:L] + m.g_lead_t @ (lam * f["r"])
+    g_log_r = g_r * f["r"]
+    alpha = f["alpha"]
+    grad = np.zeros_like(theta)
+    lead = f["lead"]
+    grad[0] = np.sum(g_lead * lead)
+    grad[1] = np.sum(g_lead * lead * m.lead_steps)
+    grad[2] = np.sum(g_log_r)
+    rev = np.cumsum(g_log_r[::-1])[::-1]
+    grad[3: 3 + T - 1] = alpha * rev[1:]
+    grad[2 + T] = np.sum(g_log_r * f["cz"]) * alpha
+    grad[3 + T] = d_phi * phi
+    s = f["s"]
+    grad[4 + T: 11 + T] = 7.0 * s * (g_dow - np.sum(s * g_dow))
+    # Priors.
+    lp = ll
+    lp += -0.5 * ((a - m.level_mean) / 1.0) ** 2
+    grad[0] += -(a - m.level_mean)
+    lp += -0.5 * (b / 0.2) ** 2
+    grad[1] += -b / 0.04
+    lp += -0.5 * ((log_r1 - m.meanlog) / m.sdlog) ** 2
+    grad[2] += -(log_r1 - m.meanlog) / m.sdlog ** 2
+    lp += -0.5 * np.sum(z ** 2)
+    grad[3: 3 + T - 1] += -z
+    lp += -0.5 * (alpha / m.alpha_sd) ** 2 + log_alpha
+    grad[2 + T] += -(alpha ** 2) / m.alpha_sd ** 2 + 1.0
+    lp += -0.5 * ((log_phi - math.log(20.0)) / 1.5) ** 2
+    grad[3 + T] += -(log_phi - math.log(20.0)) / 2.25
+    lp += -0.5 * np.sum((w / 0.3) ** 2)
+    grad[4 + T: 11 + T] += -w / 0.09
+    if not np.isfinite(lp) or not np.all(np.isfinite(grad)):
+        return -np.inf, np.zeros_like(theta)
+    return float(lp), grad
+
+
+def initial_point(m: ModelData, rng: np.random.Generator) -> np.ndarray:
+    theta = np.zeros(m.dim)
+    theta[0] = m.level_mean
+    theta[2] = m.meanlog
+    theta[2 + m.T] = math.log(m.alpha_sd)
+    theta[3 + m.T] = math.log(20.0)
+    return theta + rng.uniform(-0.1, 0.1, size=m.dim)
+
+
+def warmup_windows(n_warmup: int) -> list[int]:
+    """Iterations after which the metric is re-estimated: a fast initial buffer,
+    doubling slow windows, and a final buffer for the step size alone."""
+    if n_warmup < 20:
+        return []
+    if n_warmup >= 150:
+        init, term, window = 75, 50, 25
+    else:
+        init, term = int(0.15 * n_warmup), int(0.1 * n_warmup)
+        window = n_warmup - init - term
+    ends, start = [], init
+    while start + window <= n_warmup - term:
+        nxt = start + window
+        if nxt + 2 * window > n_warmup - term:
+            nxt = n_warmup - term
+        ends.append(nxt)
+        start, window = nxt, 2 * window
+    return ends
+
+
+class NUTS:
+    """No-U-Turn sampler (Hoffman and Gelman 2014, Algorithm 6) with dual-averaging
+    step size and a dense metric estimated in windows during warmup."""
+
+    def __init__(self, logp, dim: int, rng: np.random.Generator, max_treedepth: int = 10, adapt_delta: float = 0.8):
+        self.logp = logp
+        self.dim = dim
+        self.rng = rng
+        self.max_depth = max(int(max_treedepth), 1)
+        self.delta = min(max(float(adapt_delta), 0.05), 0.999)
+        self.n_leapfrog = 0
+        self.divergent = False
+        self.set_metric(np.eye(dim))
+
+    def set_metric(self, cov: np.ndarray):
+        """Inverse metric ``cov``; momenta are drawn with covariance inv(cov)."""
+        self.cov = cov
+        self.chol = np.linalg.cholesky(cov)
+
+    def momentum(self):
+        z = self.rng.standard_normal(self.dim)
+        return np.linalg.solve(self.chol.T, z)
+
+    def kinetic(self, r):
+        return 0.5 * r @ (self.cov @ r)
+
+    def leapfrog(self, theta, r, grad, eps):
+        self.n_leapfrog += 1
+        r = r + 0.5 * eps * grad
+        theta = theta + eps * (self.cov @ r)
+        lp, grad = self.logp(theta)
+        r = r + 0.5 * eps * grad
+        return theta, r, grad, lp
+
+    def find_epsilon(self, theta, lp, grad):
+        eps = 0.1
+        r = self.momentum()
+        h0 = lp - self.kinetic(r)
+        _, r1, _, lp1 = self.leapfrog(theta, r, grad, eps)
+        ratio = lp1 - self.kinetic(r1) - h0
+        direction = 1.0 if (np.isfinite(ratio) and ratio > math.log(0.5)) else -1.0
+        for _ in range(50):
+            _, r1, _, lp1 = self.leapfrog(theta, r, grad, eps)
+            ratio = lp1 - self.kinetic(r1) - h0
+            if not np.isfinite(ratio):
+                ratio = -np.inf
+            if direction * ratio <= -direction * math.log(2.0):
+                break
+            eps *= 2.0 ** direction
+        return eps
+
+    def _no_u_turn(self, tm, tp, rm, rp):
+        span = tp - tm
+        return (span @ (self.cov @ rm) >= 0) and (span @ (self.cov @ rp) >= 0)
+
+    def build_tree(self, theta, r, grad, log_u, v, j, eps, h0):
+        if j == 0:
+            theta1, r1, grad1, lp1 = self.leapfrog(theta, r, grad, v * eps)
+            joint = lp1 - self.kinetic(r1) if np.isfinite(lp1) else -np.inf
+            n1 = int(log_u <= joint)
+            s1 = log_u < joint + DIVERGENCE
+            if not s1:
+                self.divergent = True
+            accept = min(1.0, math.exp(min(0.0, joint - h0))) if np.isfinite(joint) else 0.0
+            return theta1, r1, grad1, theta1, r1, grad1, theta1, r1, lp1, grad1, n1, s1, accept, 1
+        (tm, rm, gm, tp, rp, gp, t1, r1, lp1, g1, n1, s1, a1, na1) = self.build_tree(theta, r, grad, log_u, v, j - 1,
+                                                                                   eps, h0)
+        if s1:
+            if v == -1:
+                (tm, rm, gm, _, _, _, t2, r2, lp2, g2, n2, s2, a2, na2) = self.build_tree(tm, rm, gm, log_u, v, j - 1,
+                                                                                        eps, h0)
+            else:
+                (_, _, _, tp, rp, gp, t2, r2, lp2, g2, n2, s2, a2, na2) = self.build_tree(tp, rp, gp, log_u, v, j - 1,
+                                                                                        eps, h0)
+            if n1 + n2 > 0 and self.rng.uniform() < n2 / (n1 + n2):
+                t1, r1, lp1, g1 = t2, r2, lp2, g2
+            a1 += a2
+            na1 += na2
+            n1 += n2
+            s1 = s2 and self._no_u_turn(tm, tp, rm, rp)
+        return tm, rm, gm, tp, rp, gp, t1, r1, lp1, g1, n1, s1, a1, na1
+
+    def sample(self, theta, n_warmup: int, n_draws: int):
+        """Yield (theta, stats) for each post-warmup iteration."""
+        lp, grad = self.logp(theta)
+        eps = self.find_epsilon(theta, lp, grad)
+        gamma, t0, kappa = 0.05, 10.0, 0.75
+        mu, log_eps_bar, h_bar, step = math.log(10 * eps), 0.0, 0.0, 0
+        windows = warmup_windows(n_warmup)
+        window_start = windows and (75 if n_warmup >= 150 else int(0.15 * n_warmup))
+        kept = []
+        for m in range(1, n_warmup + n_draws + 1):
+            self.n_leapfrog = 0
+            self.divergent = False
+            r0 = self.momentum()
+            h0 = lp - self.kinetic(r0)
+            log_u = h0 + math.log(self.rng.uniform())
+            tm, tp, rm, rp, gm, gp = theta, theta, r0, r0, grad, grad
+            new_theta, new_r, new_lp, new_grad = theta, r0, lp, grad
+            j, n, s = 0, 1, True
+            accept, n_accept = 0.0, 1
+            while s and j < self.max_depth:
+                v = 1 if self.rng.uniform() < 0.5 else -1
+                if v == -1:
+                    tm, rm, gm, _, _, _, t1, r1, lp1, g1, n1, s1, accept, n_accept = self.build_tree(
+                        tm, rm, gm, log_u, v, j, eps, h0)
+                else:
+                    _, _, _, tp, rp, gp, t1, r1, lp1, g1, n1, s1, accept, n_accept = self.build_tree(
+                        tp, rp, gp, log_u, v, j, eps, h0)
+                if s1 and self.rng.uniform() < min(1.0, n1 / n):
+                    new_theta, new_r, new_lp, new_grad = t1, r1, lp1, g1
+                n += n1
+                s = s1 and self._no_u_turn(tm, tp, rm, rp)
+                j += 1
+            theta, lp, grad = new_theta, new_lp, new_grad
+            stat = accept / max(n_accept, 1)
+            if m <= n_warmup:
+                step += 1
+                h_bar = (1 - 1 / (step + t0)) * h_bar + (self.delta - stat) / (step + t0)
+                log_eps = mu - math.sqrt(step) / gamma * h_bar
+                eta = step ** -kappa
+                log_eps_bar = eta * log_eps + (1 - eta) * log_eps_bar
+                eps = math.exp(log_eps)
+                if windows and m > window_start:
+                    kept.append(theta)
+                if windows and m == windows[0]:
+                    windows.pop(0)
+                    window_start = m
+                    if len(kept) >= 10:
+                        x = np.array(kept)
+                        k = len(kept)
+                        cov = np.cov(x, rowvar=False)
+                        cov = (k / (k + 5.0)) * cov + 1e-3 * (5.0 / (k + 5.0)) * np.eye(self.dim)
+                        try:
+                            self.set_metric(cov)
+                        except np.linalg.LinAlgError:
+                            pass
+                    kept = []
+                    eps = self.find_epsilon(theta, lp, grad)
+                    mu, log_eps_bar, h_bar, step = math.log(10 * eps), 0.0, 0.0, 0
+                if m == n_warmup:
+                    eps = math.exp(log_eps_bar) if step > 0 else eps
+                continue
+            yield theta, dict(accept_stat=stat, divergent=self.divergent, treedepth=j, stepsize=eps,
+                              n_leapfrog=self.n_leapfrog, energy=-lp + self.kinetic(new_r))
+
+
+def quantities(theta: np.ndarray, m: ModelData, horizon: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
+    """Published variables for one draw, including the forecast and predictive counts."""
+    f = forward(theta, m)
+    T, L = m.T, m.L
+    infections = list(f["infections"])
+    r = list(f["r"])
+    gi = m.gi
+    r_last = f["r"][-1]
+    for _ in range(horizon):
+        t = len(infections)
+        lam = sum(gi[s] * infections[t - s] for s in range(1, len(gi)) if t - s >= 0)
+        infections.append(r_last * lam)
+        r.append(r_last)
+    infections = np.array(infections)
+    n_all = L + T + horizon
+    conv = np.array([sum(m.delay[s] * infections[k - s] for s in range(len(m.delay)) if k - s >= 0)
+                     for k in range(L, n_all)])
+    weekday = (m.weekday0 + np.arange(T + horizon)) % 7
+    nowcast = f["dow"][weekday] * conv
+    log_inf = np.log(np.maximum(infections, 1e-300))
+    growth = log_inf[L:] - log_inf[L - 1: n_all - 1]
+    phi = f["phi"]
+    mean = np.maximum(nowcast, 0.0)
+    predicted = rng.poisson(rng.gamma(shape=phi, scale=np.maximum(mean, 1e-12) / phi)).astype(float)
+    return {"R": np.array(r), "r": growth, "infections": infections, "reports": nowcast,
+            "imputed_reports": predicted, "obs_reports": f["expected"], "day_of_week_eff": f["dow"],
+            "gp_alpha": np.array([f["alpha"]]), "dispersion": np.array([phi])}
+
+
+def maximise(logp, theta: np.ndarray, max_iter: int = 300, memory: int = 10, tol: float = 1e-6):
+    """Posterior mode by L-BFGS with a backtracking line search."""
+    lp, grad = logp(theta)
+    s_hist, y_hist = [], []
+    for _ in range(max_iter):
+        q = -grad.copy()
+        alphas = []
+        for s, y in reversed(list(zip(s_hist, y_hist))):
+            rho = 1.0 / (y @ s)
+            a = rho * (s @ q)
+            alphas.append((rho, a, s, y))
+            q -= a * y
+        if y_hist:
+            q *= (s_hist[-1] @ y_hist[-1]) / (y_hist[-1] @ y_hist[-1])
+        for rho, a, s, y in reversed(alphas):
+            b = rho * (y @ q)
+            q += (a - b) * s
+        direction = -q
+        if direction @ grad <= 0:
+            direction = grad
+            s_hist, y_hist = [], []
+        step = 1.0
+        for _ in range(40):
+            cand = theta + step * direction
+            lp_c, grad_c = logp(cand)
+            if np.isfinite(lp_c) and lp_c >= lp + 1e-4 * step * (direction @ grad):
+                break
+            step *= 0.5
+        else:
+            break
+        s_vec, y_vec = cand - theta, grad - grad_c
+        if s_vec @ y_vec > 1e-12:
+            s_hist.append(s_vec)
+            y_hist.append(y_vec)
+            if len(s_hist) > memory:
+                s_hist.pop(0)
+                y_hist.pop(0)
+        converged = abs(lp_c - lp) < tol * (1 + abs(lp))
+        theta, lp, grad = cand, lp_c, grad_c
+        if converged:
+            break
+    return theta, lp
+
+
+def mode_and_covariance(logp, theta: np.ndarray, h: float = 1e-4):
+    """Posterior mode and the inverse of the negative Hessian there (by central
+    differences of the gradient), with jitter until it is positive definite."""
+    mode, _ = maximise(logp, theta)
+    dim = len(mode)
+    hess = np.zeros((dim, dim))
+    for i in range(dim):
+        e = np.zeros(dim)
+        e[i] = h
+        hess[:, i] = (logp(mode + e)[1] - logp(mode - e)[1]) / (2 * h)
+    precision = -(hess + hess.T) / 2
+    jitter = 1e-8
+    for _ in range(12):
+        try:
+            chol = np.linalg.cholesky(precision + jitter * np.eye(dim))
+            break
+        except np.linalg.LinAlgError:
+            jitter *= 10
+    else:
+        raise FloatingPointError("the posterior mode has no positive-definite curvature")
+    inv_chol = np.linalg.solve(chol, np.eye(dim))
+    return mode, inv_chol.T @ inv_chol, chol
+
+
+def laplace_draws(logp, theta: np.ndarray, n_draws: int, rng: np.random.Generator):
+    """Gaussian approximation at the mode: draws from N(mode, inv(-Hessian))."""
+    mode, _, chol = mode_and_covariance(logp, theta)
+    z = rng.standard_normal((n_draws, len(mode)))
+    return mode + np.linalg.solve(chol.T, z.T).T
