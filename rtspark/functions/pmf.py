@@ -1,4 +1,4 @@
-"""Discretised gamma interval distributions (P5).
+"""Discretised gamma interval distributions.
 
 With F the gamma distribution function (shape k, rate b) and G(x) the integral of
 F from 0 to x (0 for x <= 0), the double-censored daily mass at lag k is

@@ -1,5 +1,5 @@
 """Versioned delay distributions: point-in-time lookup, as-of choice of the
-right-truncation estimate, PMF checks and preparation (J2-J4, P1-P4).
+right-truncation estimate, PMF checks and preparation.
 
 The parameter table is a type-2 slowly changing dimension: a version is in force
 on day d when start_date <= d < end_date (open end when NULL). Lookups are
@@ -25,12 +25,12 @@ OPEN_END = "9999-12-31"
 
 
 def with_pmf_status(params: DataFrame) -> DataFrame:
-    """Every row with its ``pmf_status`` (P1): valid, invalid_pmf or not_a_pmf."""
+    """Every row with its ``pmf_status``: valid, invalid_pmf or not_a_pmf."""
     return params.withColumn("pmf_status", pmf_status(F.col("value")))
 
 
 def prepare_generation_interval(params: DataFrame) -> DataFrame:
-    """Valid generation intervals ready for the renewal model (P2): when lag 0
+    """Valid generation intervals ready for the renewal model: when lag 0
     carries mass, a 0 is prepended, shifting every lag by a day."""
     gi = with_pmf_status(params).filter((F.col("parameter") == F.lit(GENERATION_INTERVAL))
                                         & (F.col("pmf_status") == F.lit("valid")))
@@ -42,7 +42,7 @@ def prepare_generation_interval(params: DataFrame) -> DataFrame:
 
 
 def versions_in_force(requests: DataFrame, params: DataFrame, parameters: list[str]) -> DataFrame:
-    """Point-in-time lookup of national (NULL-geography) versions (J2).
+    """Point-in-time lookup of national (NULL-geography) versions.
 
     ``requests`` has (as_of_date, parameter, disease) plus any other columns.
     Returns each request with n_matches and, when exactly one version is in force,
@@ -72,7 +72,7 @@ def versions_in_force(requests: DataFrame, params: DataFrame, parameters: list[s
 
 
 def latest_truncation(requests: DataFrame, params: DataFrame, key_columns: list[str]) -> DataFrame:
-    """As-of choice of the right-truncation estimate (J3).
+    """As-of choice of the right-truncation estimate.
 
     ``requests`` carries ``key_columns`` plus geo_value, disease, as_of_date and
     report_date. Candidates are truncation rows of that exact geography and
@@ -119,7 +119,7 @@ def overlap_audit(params: DataFrame) -> DataFrame:
 
 
 def trim_to_series(value: str, n_rows: str):
-    """Keep the first n_rows elements of a PMF longer than its series (P4)."""
+    """Keep the first n_rows elements of a PMF longer than its series."""
     too_long = F.size(F.col(value)) > F.col(n_rows)
     return (F.when(too_long, F.slice(F.col(value), 1, F.col(n_rows))).otherwise(F.col(value)), too_long)
 

@@ -1,4 +1,4 @@
-"""Posterior reshaping and summaries over saved fits (O1-O8).
+"""Posterior reshaping and summaries over saved fits.
 
 Saved draws are one row per (task, chain, iteration, variable) holding the
 variable's values over model time as an array. Work that depends on a draw as a
@@ -30,7 +30,7 @@ SUMMARY_COLUMNS = ["job_id", "task_id", "time", "_variable", "value", "_lower",
 
 
 def long_draws(draws: DataFrame, variables: list[str] | None = None) -> DataFrame:
-    """One row per (task, variable, draw, time) of the published variables (O2).
+    """One row per (task, variable, draw, time) of the published variables.
 
     ``_draw`` numbers a task's (chain, iteration) pairs from 1 in chain, then
     iteration order; it is computed on the array rows before they are exploded.
@@ -48,7 +48,7 @@ def long_draws(draws: DataFrame, variables: list[str] | None = None) -> DataFram
 
 
 def date_map(fit_dates: DataFrame) -> DataFrame:
-    """Dated model times per task and variable (O1); 'imputed_reports' dates are
+    """Dated model times per task and variable; 'imputed_reports' dates are
     copied to 'obs_reports' and 'reports'."""
     base = (fit_dates.filter(F.col("time").isNotNull() & F.col("reference_date").isNotNull())
             .select(*TASK, "_variable", "time", "reference_date").distinct())
@@ -74,7 +74,7 @@ def task_labels(configs: DataFrame) -> DataFrame:
 
 def observation_rows(observations: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per observed day, with the model time mapped to its date among the
-    task's dated published variables (O4). Dates are deduplicated before the join."""
+    task's dated published variables. Dates are deduplicated before the join."""
     times = (dates.filter(F.col("_variable").isin(PUBLISHED))
              .groupBy(*TASK, "reference_date").agg(F.min("time").alias("time")))
     return (observations.join(times, on=TASK + ["reference_date"], how="left")
@@ -92,7 +92,7 @@ def _label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def samples(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame,
             keep_raw_name: bool = False) -> DataFrame:
-    """Publishable samples: dated, renamed draws plus observation rows (O3-O6)."""
+    """Publishable samples: dated, renamed draws plus observation rows."""
     dates = date_map(fit_dates)
     long = long_draws(draws).join(dates, on=TASK + ["_variable", "time"], how="left")
     obs = observation_rows(observations, dates)
@@ -105,7 +105,7 @@ def samples(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, lab
 
 def quantile_summaries(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame,
                        approximate: bool = False, keep_raw_name: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Median and central intervals per task, variable, time and width (O7).
+    """Median and central intervals per task, variable, time and width.
 
     Exact quantiles sort each group's draws and interpolate at 1 + (n - 1) p, so
     every task may carry its own widths. The approximate form uses

@@ -1,4 +1,4 @@
-"""Renewal-equation operators on saved draws (M3-M5, M7, M8).
+"""Renewal-equation operators on saved draws.
 
 Each draw is an array over model time, so every quantity is an array
 higher-order function evaluated JVM-side per draw row (``transform`` over time,
@@ -36,7 +36,7 @@ def _convolve_at(series: Column, pmf: Column, t: Column, first_lag: int) -> Colu
 
 
 def infectiousness_and_rt(infections: DataFrame) -> DataFrame:
-    """Per draw and t >= 2: total infectiousness and Rt (M3). ``infections`` has the
+    """Per draw and t >= 2: total infectiousness and Rt. ``infections`` has the
     draw keys, ``value`` (infections) and ``gi`` (generation interval)."""
     n = F.size("value")
     times = F.sequence(F.lit(2), F.greatest(n, F.lit(2)))
@@ -51,7 +51,7 @@ def infectiousness_and_rt(infections: DataFrame) -> DataFrame:
 
 def nowcast(infections: DataFrame) -> DataFrame:
     """Per draw and t: expected final counts, infections convolved with the delay
-    (M4). ``infections`` has the draw keys, ``value`` and ``delay``."""
+   . ``infections`` has the draw keys, ``value`` and ``delay``."""
     n = F.size("value")
     per_t = F.transform(F.sequence(F.lit(1), n), lambda t: F.struct(
         t.alias("time"), _convolve_at(F.col("value"), F.col("delay"), t, 0).alias("expected_nowcast")))
@@ -61,7 +61,7 @@ def nowcast(infections: DataFrame) -> DataFrame:
 
 def expected_observed(reports: DataFrame, window: int = 56) -> DataFrame:
     """Per draw and t in 1..window: the nowcast thinned by the share of cases
-    reported by the window's last day (M5). ``reports`` has the draw keys,
+    reported by the window's last day. ``reports`` has the draw keys,
     ``value`` (nowcast) and ``z`` (normalised truncation PMF)."""
     cum = F.transform(F.sequence(F.lit(0), F.size("z") - 1),
                       lambda k: F.aggregate(F.slice(F.col("z"), 1, k + 1), F.lit(0.0), lambda a, x: a + x))
@@ -75,7 +75,7 @@ def expected_observed(reports: DataFrame, window: int = 56) -> DataFrame:
 
 
 def growth_rate(infections: DataFrame) -> DataFrame:
-    """Per draw and t >= 2: ln I[t] - ln I[t-1], NULL unless both are positive (M7)."""
+    """Per draw and t >= 2: ln I[t] - ln I[t-1], NULL unless both are positive."""
     n = F.size("value")
 
     def ln(x):
@@ -87,7 +87,7 @@ def growth_rate(infections: DataFrame) -> DataFrame:
 
 
 def forecast(draws: DataFrame) -> DataFrame:
-    """Extend each draw's infections by its horizon, holding Rt fixed (M8).
+    """Extend each draw's infections by its horizon, holding Rt fixed.
 
     ``draws`` has the draw keys, ``infections``, ``r_last`` (Rt on the window's
     last day), ``gi`` and ``horizon``. The last ``horizon`` saved values are

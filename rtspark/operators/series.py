@@ -22,7 +22,7 @@ SERIES_COLUMNS = ["report_date", "reference_date", "geo_value", "disease", "conf
 
 def window_counts(visits: DataFrame, window_days: int = WINDOW_DAYS, aliases: dict | None = None,
                   require_value: bool = False) -> DataFrame:
-    """Count rows of each vintage's window, with canonical disease names (F1, F2).
+    """Count rows of each vintage's window, with canonical disease names.
 
     Metric and stored-label filters are literals, so they reach the Parquet scan.
     """
@@ -37,7 +37,7 @@ def window_counts(visits: DataFrame, window_days: int = WINDOW_DAYS, aliases: di
 
 
 def state_series(counts: DataFrame) -> DataFrame:
-    """One row per vintage, stored geography other than 'US', disease and day (A1)."""
+    """One row per vintage, stored geography other than 'US', disease and day."""
     return (counts.filter(F.col("geo_value") != F.lit(NATIONAL))
             .groupBy("report_date", "reference_date", "geo_value", "disease")
             .agg(F.sum("value").alias("confirm"))
@@ -45,7 +45,7 @@ def state_series(counts: DataFrame) -> DataFrame:
 
 
 def national_series(counts: DataFrame) -> DataFrame:
-    """One row per vintage, disease and day over every facility, labelled 'US' (A2)."""
+    """One row per vintage, disease and day over every facility, labelled 'US'."""
     return (counts.groupBy("report_date", "reference_date", "disease")
             .agg(F.sum("value").alias("confirm"))
             .withColumn("geo_value", F.lit(NATIONAL))
@@ -53,7 +53,7 @@ def national_series(counts: DataFrame) -> DataFrame:
 
 
 def daily_series(counts: DataFrame) -> DataFrame:
-    """State and national series from one scan and one shuffle (A1 + A2).
+    """State and national series from one scan and one shuffle.
 
     A grouping set per level; ``grouping_id`` tells the national total apart from
     a stored geography, and the per-geography 'US' group is dropped so that the
@@ -78,7 +78,7 @@ def exclusion_keys(exclusions: DataFrame) -> DataFrame:
 
 
 def apply_exclusions(series: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Set excluded points to NULL and keep every row (J1).
+    """Set excluded points to NULL and keep every row.
 
     A left equi-join on (report_date, reference_date, geo_value, disease) against
     the deduplicated exclusion keys, so the row count never changes. The key side
@@ -95,7 +95,7 @@ def apply_exclusions(series: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 
 def low_case_count_flags(series: DataFrame, thresholds: dict | None = None) -> DataFrame:
-    """Flag series whose last week or the week before sums below the threshold (D2).
+    """Flag series whose last week or the week before sums below the threshold.
 
     L is the series' latest day with a row, masked or not. Sums over [L-6, L]
     and [L-13, L-7] count NULL and absent days as 0. The flag is true when either
@@ -135,7 +135,7 @@ def series_grid(visits: DataFrame, diseases: list[str] | None = None) -> DataFra
 
 
 def completeness(grid: DataFrame, series: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Classify each planned series as empty, incomplete or complete (A3).
+    """Classify each planned series as empty, incomplete or complete.
 
     A day is observed when the series has a row that day, even with a NULL count.
     ``missing_dates`` is the window's calendar minus the observed days, ascending.
@@ -157,7 +157,7 @@ def completeness(grid: DataFrame, series: DataFrame, window_days: int = WINDOW_D
 
 
 def facility_activity(visits: DataFrame, window_days: int = WINDOW_DAYS, share: float = 0.94) -> DataFrame:
-    """Per vintage and facility: distinct window days with a non-NULL count (A4).
+    """Per vintage and facility: distinct window days with a non-NULL count.
 
     Active when the count reaches ``share`` of the window, rounded up (53 of 56).
     Every facility with any row in the vintage is listed.

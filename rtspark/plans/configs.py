@@ -29,7 +29,7 @@ def valid_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metadata_records(tasks: DataFrame) -> DataFrame:
-    """One flat metadata record per task run with the paths of its outputs (S9)."""
+    """One flat metadata record per task run with the paths of its outputs."""
     job, task = F.col("job_id"), F.col("task_id")
     return tasks.select(
         "job_id", "task_id", F.col("data_path"), "model", "disease", "low_case_count_threshold", "geo_value",

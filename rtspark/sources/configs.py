@@ -1,4 +1,4 @@
-"""Task configs (S4, T4): one JSON document per uploaded file, loaded as rows.
+"""Task configs: one JSON document per uploaded file, loaded as rows.
 
 Each body is parsed once into a VARIANT, JVM-side. Key presence comes from the
 object's keys and each field's JSON kind from ``schema_of_variant``, so a number

@@ -1,4 +1,4 @@
-"""Point-exclusion lists (S2): reviewed days to mask, bound by column name."""
+"""Point-exclusion lists: reviewed days to mask, bound by column name."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Process each newly arriving report vintage once (X3).
+"""Process each newly arriving report vintage once.
 
 Facility counts land as files, each holding whole vintages. A file stream picks
 up new files; every micro-batch builds the masked state and national series of
