@@ -25,7 +25,7 @@ def config_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid configs with typed fields plus priors and parameter paths."""
     checked = C.validation_issues(tables.task_configs(spark, data_dir)).filter(F.col("valid"))
-    return C.typed_tasks(checked).join(C.task_extras(checked), on="config_path")
+    return C.typed_tasks(checked, with_extras=True)
 
 
 def metadata_records(tasks: DataFrame) -> DataFrame:

@@ -122,8 +122,9 @@ def quarantine(configs: DataFrame) -> DataFrame:
             .select("config_path", "parsed", "missing_keys", "bad_fields"))
 
 
-def typed_tasks(checked: DataFrame) -> DataFrame:
-    """Read the task fields from the parsed body ``_v`` by key."""
+def typed_tasks(checked: DataFrame, with_extras: bool = False) -> DataFrame:
+    """Read the task fields from the parsed body ``_v`` by key, in one projection;
+    ``with_extras`` adds priors, the data path and the parameter paths."""
     disease = _typed("$.disease", "string")
     thresholds = _typed("$.low_case_count_thresholds", "map<string,int>")
     as_of = F.try_to_date(F.substring(_typed("$.parameters.as_of_date", "string"), 1, 10), "yyyy-MM-dd")
@@ -151,21 +152,19 @@ def typed_tasks(checked: DataFrame) -> DataFrame:
         widths.alias("quantile_width"),
         threshold_for(disease, thresholds).alias("low_case_count_threshold"),
         _typed("$.exclusions.path", "string").alias("exclusions_path"),
-        _typed("$.model", "string").alias("model"))
-
-
-def task_extras(checked: DataFrame) -> DataFrame:
-    """Fields beyond the typed task table: priors, parameter paths, data path."""
-    return checked.select(
-        "config_path",
-        _typed("$.priors.rt.mean", "double").alias("rt_prior_mean"),
-        _typed("$.priors.rt.sd", "double").alias("rt_prior_sd"),
-        _typed("$.priors.gp.alpha_sd", "double").alias("gp_alpha_sd"),
-        _typed("$.data.path", "string").alias("data_path"),
-        _typed("$.exclusions.blob_storage_container", "string").alias("exclusions_blob_container"),
-        _get("$.parameters.generation_interval.path").alias("_gi_path"),
-        _get("$.parameters.delay_interval.path").alias("_delay_path"),
-        _get("$.parameters.right_truncation.path").alias("_trunc_path"))
+        _typed("$.model", "string").alias("model"),
+        *(_extras() if with_extras else []))
+
+
+def _extras() -> list[Column]:
+    return [_typed("$.priors.rt.mean", "double").alias("rt_prior_mean"),
+            _typed("$.priors.rt.sd", "double").alias("rt_prior_sd"),
+            _typed("$.priors.gp.alpha_sd", "double").alias("gp_alpha_sd"),
+            _typed("$.data.path", "string").alias("data_path"),
+            _typed("$.exclusions.blob_storage_container", "string").alias("exclusions_blob_container"),
+            _get("$.parameters.generation_interval.path").alias("_gi_path"),
+            _get("$.parameters.delay_interval.path").alias("_delay_path"),
+            _get("$.parameters.right_truncation.path").alias("_trunc_path")]
 
 
 def path_given(column: str) -> Column:
