@@ -201,3 +201,27 @@ def test_publish_counts(spark, folder, tmp_path):
     for r in samples:
         assert out[r.task_id].n_samples == r["count"]
     assert all(r.n_diagnostics in (0, 8) for r in out.values())
+
+
+def test_predictive_counts_ignore_partitioning(spark, folder):
+    from rtspark.operators.predictive import predictive_counts
+    from rtspark.sources import tables
+
+    labels = P.labels_of(spark, folder)
+    draws = tables.posterior_draws(spark, folder)
+    one = predictive_counts(draws.repartition(1), labels)
+    many = predictive_counts(draws.repartition(7, "_iteration"), labels)
+    key = ["job_id", "task_id", "_chain", "_iteration", "time"]
+    a = {tuple(r[k] for k in key): r.predicted for r in one.collect()}
+    b = {tuple(r[k] for k in key): r.predicted for r in many.collect()}
+    assert a and a == b
+    assert all(v >= 0 for v in a.values())
+
+
+def test_release_table_blanks_low_counts(spark, folder):
+    rows = P.rt_release_table(spark, folder).collect()
+    for r in rows:
+        if r.low_case_count_flag:
+            assert r.label == "Not Estimated" and r.rt_median is None
+        else:
+            assert r.label == "Estimated"
