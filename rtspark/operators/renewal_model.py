@@ -16,8 +16,8 @@ system (I - diag(R) G) x = c, solved directly; its adjoint gives the gradient
 with respect to Rt and the seeding in one more solve. Sampling is the No-U-Turn
 sampler with dual-averaging step-size adaptation (Hoffman and Gelman 2014,
 Algorithm 6), capped at ``max_treedepth`` doublings, with the metric adapted on
-this non-centred parameterisation, estimated as a dense metric
-in doubling windows during warmup (as Stan does). Forecasts hold R at its last window value.
+this non-centred parameterisation: a dense metric, started from the Laplace
+approximation and re-estimated in doubling warmup windows (regularised as Stan does). Forecasts hold R at its last window value.
 
 Equations follow Cori et al. 2013 (renewal), Abbott et al. 2020 (nowcast and
 truncation) and Gostic et al. 2020; they define this model, not a reproduction

@@ -125,13 +125,22 @@ def planned_geographies(visits: DataFrame) -> DataFrame:
     return states.unionByName(nation)
 
 
+def planned_geography_list(visits: DataFrame):
+    """The planned geographies as one sorted array, a scalar subquery. Its size is
+    the number of jurisdictions, not of rows, and the partial collect runs
+    map-side."""
+    states = visits.select("geo_value").filter(state_geography(F.col("geo_value")))
+    listed = states.agg(F.collect_set("geo_value").alias("g")).scalar()
+    return F.sort_array(F.array_union(listed, F.array(F.lit(NATIONAL))))
+
+
 def series_grid(visits: DataFrame, diseases: list[str] | None = None) -> DataFrame:
-    """Every vintage x planned geography x disease. The grid is bounded by the
-    count of vintages, states and diseases, not by the facility count."""
-    spark = visits.sparkSession
+    """Every vintage x planned geography x disease, generated per vintage row from
+    the bounded lists of geographies and diseases (no Cartesian join)."""
     vintages = visits.select("report_date").distinct()
-    disease_df = spark.createDataFrame([(d,) for d in (diseases or DISEASES)], "disease string")
-    return vintages.crossJoin(planned_geographies(visits)).crossJoin(disease_df)
+    disease_list = F.array(*[F.lit(d) for d in (diseases or DISEASES)])
+    return (vintages.select("report_date", F.explode(planned_geography_list(visits)).alias("geo_value"))
+            .select("report_date", "geo_value", F.explode(disease_list).alias("disease")))
 
 
 def completeness(grid: DataFrame, series: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:

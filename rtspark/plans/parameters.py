@@ -46,10 +46,12 @@ def _vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_versions_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """National generation-interval and delay versions in force on each report date."""
-    asof = _vintages(spark, data_dir).select(F.col("report_date").alias("as_of_date"))
-    requests = spark.createDataFrame([(p, d) for p in (PM.GENERATION_INTERVAL, PM.DELAY) for d in DISEASES],
-                                     "parameter string, disease string")
-    return PM.versions_in_force(asof.crossJoin(requests), tables.delay_parameters(spark, data_dir),
+    pairs = F.array(*[F.struct(F.lit(p).alias("parameter"), F.lit(d).alias("disease"))
+                      for p in (PM.GENERATION_INTERVAL, PM.DELAY) for d in DISEASES])
+    requests = (_vintages(spark, data_dir).select(F.col("report_date").alias("as_of_date"),
+                                                  F.explode(pairs).alias("_r"))
+                .select("as_of_date", "_r.parameter", "_r.disease"))
+    return PM.versions_in_force(requests, tables.delay_parameters(spark, data_dir),
                                 [PM.GENERATION_INTERVAL, PM.DELAY])
 
 
@@ -73,11 +75,13 @@ FROM m GROUP BY ALL"""
 
 
 def latest_truncation_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    vintages = _vintages(spark, data_dir)
+    vintage_list = tables.facility_visits(spark, data_dir, ["report_date"]).agg(
+        F.collect_set("report_date")).scalar()
     params = tables.delay_parameters(spark, data_dir)
     pairs = (params.filter((F.col("parameter") == F.lit(PM.RIGHT_TRUNCATION)) & F.col("geo_value").isNotNull())
              .select("geo_value", "disease").distinct())
-    requests = (vintages.crossJoin(pairs).withColumn("as_of_date", F.col("report_date")))
+    requests = (pairs.select("geo_value", "disease", F.explode(vintage_list).alias("report_date"))
+                .withColumn("as_of_date", F.col("report_date")))
     chosen = PM.latest_truncation(requests, params, ["report_date", "geo_value", "disease"])
     return chosen.select("report_date", "geo_value", "disease", "used_reference_date", "n_candidates", "value")
 
