@@ -12,6 +12,7 @@ from rtspark.functions.pmf import gamma_pmf
 from rtspark.operators import parameters as PM
 from rtspark.operators import series as S
 from rtspark.plans.surveillance import masked_series_of
+from rtspark.session import ship_package
 from rtspark.sources import tables
 
 _PMF_STATUS_SQL = """
@@ -144,4 +145,5 @@ GROUP BY ALL"""
 def gamma_interval_pmf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discretise each parametric gamma specification into a daily PMF."""
     specs = tables.interval_specs(spark, data_dir)
+    ship_package(spark)
     return specs.select("spec_id", gamma_pmf(F.col("shape"), F.col("rate"), F.col("max_lag")).alias("pmf"))
