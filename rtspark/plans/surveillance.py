@@ -123,7 +123,8 @@ def latest_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     current = visits.join(latest, on="report_date", how="left_semi")
     masked = S.apply_exclusions(S.daily_series(S.window_counts(current)), _exclusions(spark, data_dir))
     flags = S.low_case_count_flags(masked).select(*S.SERIES_KEYS, "low_case_count_flag")
-    return masked.join(flags, on=S.SERIES_KEYS, how="left")
+    return masked.join(flags, on=S.SERIES_KEYS, how="left").select(
+        "report_date", "reference_date", "geo_value", "disease", "confirm", "excluded", "low_case_count_flag")
 
 
 LATEST_REPORT_SLICE_SQL = _with("""
