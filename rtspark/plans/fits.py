@@ -29,6 +29,18 @@ def _draws(spark, data_dir):
     return tables.posterior_draws(spark, data_dir)
 
 
+# Task labels from every config body that parses, for the reference SQL below.
+_PARSED_CONFIGS_SQL = """
+cfg AS (
+  SELECT json_extract_string(body, '$.task_id') AS task_id,
+         any_value(json_extract_string(body, '$.geo_value')) AS geo_value,
+         any_value(json_extract_string(body, '$.disease')) AS disease,
+         any_value(TRY_CAST(json_extract(body, '$.sampler_opts.max_treedepth') AS INTEGER)) AS max_treedepth
+  FROM task_configs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  GROUP BY 1
+)"""
+
+
 # --- reshaping and summaries ----------------------------------------------------------
 
 def long_posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +97,40 @@ def latest_rt_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.rt_headline(_draws(spark, data_dir), tables.fit_dates(spark, data_dir), labels_of(spark, data_dir))
 
 
+LATEST_RT_ESTIMATES_SQL = "WITH " + _PARSED_CONFIGS_SQL.strip() + """,
+r AS (SELECT job_id, task_id, value[56] AS v FROM posterior_draws WHERE _variable = 'R'),
+dm AS (SELECT DISTINCT job_id, task_id, reference_date FROM fit_dates
+       WHERE _variable = 'R' AND time = 56 AND reference_date IS NOT NULL)
+SELECT r.job_id, r.task_id, cfg.geo_value, cfg.disease, dm.reference_date,
+       quantile_cont(v, 0.5) FILTER (WHERE NOT isnan(v)) AS rt_median,
+       quantile_cont(v, 0.025) FILTER (WHERE NOT isnan(v)) AS rt_lower,
+       quantile_cont(v, 0.975) FILTER (WHERE NOT isnan(v)) AS rt_upper,
+       avg(CASE WHEN v > 1 THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT isnan(v)) AS prob_above_one
+FROM r LEFT JOIN dm USING (job_id, task_id) LEFT JOIN cfg ON cfg.task_id = r.task_id
+GROUP BY r.job_id, r.task_id, cfg.geo_value, cfg.disease, dm.reference_date"""
+
+
 def rt_growth_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily posterior probability that Rt is above one."""
     return O.growth_probability(_draws(spark, data_dir), tables.fit_dates(spark, data_dir))
 
 
+RT_GROWTH_PROBABILITY_SQL = """
+WITH r AS (
+  SELECT job_id, task_id, u.i::INT AS time, value[u.i] AS v
+  FROM posterior_draws, LATERAL (SELECT unnest(range(1, len(value) + 1)) AS i) u
+  WHERE _variable = 'R'
+), dm AS (
+  SELECT DISTINCT job_id, task_id, time, reference_date FROM fit_dates
+  WHERE _variable = 'R' AND time IS NOT NULL AND reference_date IS NOT NULL
+)
+SELECT r.job_id, r.task_id, r.time, dm.reference_date, count(*) FILTER (WHERE NOT isnan(v)) AS n_draws,
+       avg(CASE WHEN v > 1 THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT isnan(v)) AS prob_above_one
+FROM r LEFT JOIN dm USING (job_id, task_id, time)
+GROUP BY r.job_id, r.task_id, r.time, dm.reference_date"""
+
+
+
 # --- diagnostics -------------------------------------------------------------------
 
 def split_rhat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +149,21 @@ def sampler_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.sampler_health(tables.sampler_trace(spark, data_dir), labels_of(spark, data_dir))
 
 
+SAMPLER_HEALTH_SQL = "WITH " + _PARSED_CONFIGS_SQL.strip() + """,
+per_chain AS (
+  SELECT job_id, task_id, _chain, avg(accept_stat) AS a, count(*) FILTER (WHERE accept_stat IS NULL) AS nn
+  FROM sampler_trace GROUP BY ALL
+), acc AS (
+  SELECT job_id, task_id, CASE WHEN sum(nn) = 0 THEN avg(a) END AS mean_accept_stat FROM per_chain GROUP BY ALL
+)
+SELECT t.job_id, t.task_id, acc.mean_accept_stat, avg(t.divergent::INTEGER)::DOUBLE AS p_divergent,
+       count(*) FILTER (WHERE t.divergent) AS n_divergent,
+       avg(CASE WHEN c.max_treedepth IS NOT NULL THEN (t.treedepth >= c.max_treedepth)::INTEGER END)::DOUBLE
+         AS p_max_treedepth
+FROM sampler_trace t JOIN acc USING (job_id, task_id) LEFT JOIN cfg c ON c.task_id = t.task_id
+GROUP BY t.job_id, t.task_id, acc.mean_accept_stat"""
+
+
 def fit_diagnostic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks failing any of the four sampler and convergence thresholds."""
     draws = _draws(spark, data_dir)
