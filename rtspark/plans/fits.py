@@ -138,12 +138,48 @@ def split_rhat(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.split_rhat(_draws(spark, data_dir))
 
 
+SPLIT_RHAT_SQL = """
+WITH x AS (
+  SELECT job_id, task_id, _variable, _chain, _iteration, u.i::INT AS time, value[u.i] AS v
+  FROM posterior_draws, LATERAL (SELECT unnest(range(1, len(value) + 1)) AS i) u
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id, task_id, _variable, time, _chain ORDER BY _iteration) AS rk,
+         count(*) OVER (PARTITION BY job_id, task_id, _variable, time, _chain) AS len
+  FROM x
+), sized AS (
+  SELECT *, (min(len) OVER (PARTITION BY job_id, task_id, _variable, time)) // 2 AS n FROM ranked
+), halves AS (
+  SELECT job_id, task_id, _variable, time, _chain,
+         CASE WHEN rk <= n THEN 0 WHEN rk > len - n THEN 1 END AS half, n, v
+  FROM sized
+), half_stats AS (
+  SELECT job_id, task_id, _variable, time, _chain, half, avg(v) AS m, var_samp(v) AS s2, any_value(n) AS n
+  FROM halves WHERE half IS NOT NULL GROUP BY ALL
+), element AS (
+  SELECT job_id, task_id, _variable, time, avg(s2) AS w, var_samp(m) AS b, any_value(n) AS n
+  FROM half_stats GROUP BY ALL
+), nan_check AS (
+  SELECT job_id, task_id, _variable, time, bool_or(isnan(v)) AS has_nan FROM x GROUP BY ALL
+)
+SELECT c.job_id, c.task_id, c._variable, c.time,
+       CASE WHEN NOT c.has_nan AND e.n >= 2 AND e.w > 0 THEN sqrt(((e.n - 1) / e.n * e.w + e.b) / e.w) END AS rhat
+FROM nan_check c LEFT JOIN element e USING (job_id, task_id, _variable, time)"""
+
+
 def high_rhat_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task: defined R-hats, those above 1.05, and their share."""
     draws = _draws(spark, data_dir)
     return D.high_rhat_share(D.split_rhat(draws), draws)
 
 
+HIGH_RHAT_SHARE_SQL = "WITH rh AS (" + SPLIT_RHAT_SQL.strip() + """)
+SELECT t.job_id, t.task_id, count(rh.rhat) AS n_rhat, count(rh.rhat) FILTER (WHERE rh.rhat > 1.05) AS n_high_rhat,
+       CASE WHEN count(rh.rhat) > 0 THEN (count(rh.rhat) FILTER (WHERE rh.rhat > 1.05)) / count(rh.rhat) END
+         AS p_high_rhat
+FROM (SELECT DISTINCT job_id, task_id FROM posterior_draws) t LEFT JOIN rh USING (job_id, task_id)
+GROUP BY t.job_id, t.task_id"""
+
+
 def sampler_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task: acceptance, divergences and tree-depth saturation."""
     return D.sampler_health(tables.sampler_trace(spark, data_dir), labels_of(spark, data_dir))
