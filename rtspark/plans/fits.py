@@ -209,6 +209,14 @@ def fit_diagnostic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
                           "diagnostic_flag")
 
 
+FIT_DIAGNOSTIC_FLAG_SQL = "WITH health AS (" + SAMPLER_HEALTH_SQL.strip() + "), share AS (" + \
+    HIGH_RHAT_SHARE_SQL.strip() + """)
+SELECT h.job_id, h.task_id, h.mean_accept_stat, h.p_divergent, h.p_max_treedepth, s.p_high_rhat,
+       (h.mean_accept_stat < 0.1 OR h.p_divergent > 0.0075 OR h.p_max_treedepth > 0.05 OR s.p_high_rhat > 0.0075)
+         AS diagnostic_flag
+FROM health h LEFT JOIN share s USING (job_id, task_id)"""
+
+
 def task_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published diagnostics table: eight metric rows per fitted task."""
     return D.task_diagnostics(tables.sampler_trace(spark, data_dir), _draws(spark, data_dir),
@@ -261,6 +269,14 @@ def growth_rate_from_infections(spark: SparkSession, data_dir: str) -> DataFrame
     return M.growth_rate(_variable(spark, data_dir, "infections"))
 
 
+GROWTH_RATE_FROM_INFECTIONS_SQL = """
+SELECT job_id, task_id, _chain, _iteration, u.i::INT AS time,
+       CASE WHEN value[u.i] > 0 AND value[u.i - 1] > 0 AND NOT isnan(value[u.i]) AND NOT isnan(value[u.i - 1])
+            THEN ln(value[u.i]) - ln(value[u.i - 1]) END AS growth_rate
+FROM posterior_draws, LATERAL (SELECT unnest(range(2, len(value) + 1)) AS i) u
+WHERE _variable = 'infections'"""
+
+
 def renewal_forecast(spark: SparkSession, data_dir: str, window: int = 56) -> DataFrame:
     """Each infection draw extended by the task's horizon with the last Rt held."""
     draws = _draws(spark, data_dir).filter(F.col("_variable").isin("infections", "R"))

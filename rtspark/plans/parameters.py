@@ -11,7 +11,7 @@ from rtspark.functions.columns import DISEASES
 from rtspark.functions.pmf import gamma_pmf
 from rtspark.operators import parameters as PM
 from rtspark.operators import series as S
-from rtspark.plans.surveillance import masked_series_of
+from rtspark.plans.surveillance import SERIES_CTE_SQL, masked_series_of
 from rtspark.session import ship_package
 from rtspark.sources import tables
 
@@ -119,6 +119,26 @@ def truncation_pmf_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*S.SERIES_KEYS, "n_rows", trimmed.alias("trimmed"), cut.alias("was_trimmed"))
 
 
+TRUNCATION_PMF_TRIMMED_SQL = "WITH " + SERIES_CTE_SQL.strip() + """,
+cands AS (
+  SELECT r.report_date, p.geo_value, p.disease, p.reference_date AS used_reference_date, p.start_date, p.value
+  FROM (SELECT DISTINCT report_date FROM facility_visits) r
+  JOIN delay_parameters p ON p.parameter = 'right_truncation' AND p.geo_value IS NOT NULL
+   AND p.start_date <= r.report_date AND (p.end_date IS NULL OR p.end_date > r.report_date)
+   AND (p.reference_date IS NULL OR p.reference_date <= r.report_date)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY report_date, geo_value, disease
+                               ORDER BY used_reference_date DESC NULLS LAST, start_date DESC, value DESC) AS rn
+  FROM cands
+), chosen AS (
+  SELECT report_date, geo_value, disease, value FROM ranked WHERE rn = 1 AND (""" + _PMF_STATUS_SQL + """) = 'valid'
+), sizes AS (SELECT report_date, geo_value, disease, count(*)::INT AS n_rows FROM masked GROUP BY ALL)
+SELECT c.report_date, c.geo_value, c.disease, s.n_rows,
+       CASE WHEN len(c.value) > s.n_rows THEN c.value[1:s.n_rows] ELSE c.value END AS trimmed,
+       len(c.value) > s.n_rows AS was_trimmed
+FROM chosen c JOIN sizes s USING (report_date, geo_value, disease)"""
+
+
 def parameter_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version groups whose in-force intervals overlap, with the first such day."""
     return PM.overlap_audit(tables.delay_parameters(spark, data_dir))

@@ -19,7 +19,7 @@ from rtspark.sources.exclusions import exclusion_intake
 
 # --- shared pieces -----------------------------------------------------------------
 
-_SERIES_CTE = """
+SERIES_CTE_SQL = """
 counts AS (
   SELECT report_date, reference_date, geo_value,
          CASE disease WHEN 'COVID-19/Omicron' THEN 'COVID-19' ELSE disease END AS disease, value
@@ -58,7 +58,7 @@ flags AS (
 
 
 def _with(body: str) -> str:
-    return "WITH " + _SERIES_CTE.strip() + "\n" + body
+    return "WITH " + SERIES_CTE_SQL.strip() + "\n" + body
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:

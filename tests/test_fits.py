@@ -228,10 +228,13 @@ def test_release_table_blanks_low_counts(spark, folder):
 
 
 @pytest.mark.parametrize("job,sql", [(P.split_rhat, P.SPLIT_RHAT_SQL), (P.high_rhat_share, P.HIGH_RHAT_SHARE_SQL),
+                                     (P.growth_rate_from_infections, P.GROWTH_RATE_FROM_INFECTIONS_SQL),
+                                     (P.fit_diagnostic_flag, P.FIT_DIAGNOSTIC_FLAG_SQL),
                                      (P.rt_growth_probability, P.RT_GROWTH_PROBABILITY_SQL),
                                      (P.latest_rt_estimates, P.LATEST_RT_ESTIMATES_SQL),
                                      (P.sampler_health, P.SAMPLER_HEALTH_SQL)],
-                         ids=["split_rhat", "high_rhat_share", "rt_growth_probability", "latest_rt_estimates",
+                         ids=["split_rhat", "high_rhat_share", "growth_rate", "diagnostic_flag",
+                              "rt_growth_probability", "latest_rt_estimates",
                               "sampler_health"])
 def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)

@@ -12,6 +12,7 @@ CASES = [
     (P.parameter_versions_in_force, P.PARAMETER_VERSIONS_IN_FORCE_SQL),
     (P.latest_truncation_estimate, P.LATEST_TRUNCATION_ESTIMATE_SQL),
     (P.parameter_overlap_audit, P.PARAMETER_OVERLAP_AUDIT_SQL),
+    (P.truncation_pmf_trimmed, P.TRUNCATION_PMF_TRIMMED_SQL),
 ]
 
 
