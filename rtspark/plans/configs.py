@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rtspark.operators import tasks_check as TC
+from rtspark.session import scratch_path
 from rtspark.sources import configs as C
 from rtspark.sources import tables
+from rtspark.sources.metadata import read_metadata, write_metadata
 
 
 def config_validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +45,17 @@ def metadata_records(tasks: DataFrame) -> DataFrame:
         F.concat_ws("/", job, F.lit("tasks"), task, F.lit("diagnostics.parquet")).alias("diagnostics_path"))
 
 
+def export_metadata(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write one JSON metadata record per valid task config under ``output`` and
+    return the records as written."""
+    write_metadata(metadata_records(valid_tasks(spark, data_dir)), output)
+    return read_metadata(spark, output)
+
+
 def run_metadata_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat metadata record per valid task config."""
-    return metadata_records(valid_tasks(spark, data_dir))
+    """One flat metadata record per valid task config, written into a fresh folder
+    under the shared folder."""
+    return export_metadata(spark, data_dir, scratch_path(spark, "metadata"))
 
 
 def parameters_of(spark: SparkSession, data_dir: str) -> DataFrame:

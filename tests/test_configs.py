@@ -132,3 +132,14 @@ def test_task_parameter_statuses(spark, sf_dir):
         if r.delay_status == "absent":
             assert r.delay == [1.0]
         assert (r.right_truncation is not None) == (r.truncation_status == "ok")
+
+
+def test_metadata_written_once_per_task(spark, sf_dir, tmp_path):
+    out = P.export_metadata(spark, sf_dir, str(tmp_path / "meta"))
+    rows = out.collect()
+    assert len(rows) == P.valid_tasks(spark, sf_dir).count()
+    assert len({(r.job_id, r.task_id) for r in rows}) == len(rows)
+    r = rows[0]
+    assert r.samples_path == f"{r.job_id}/samples/{r.task_id}.parquet"
+    assert r.diagnostics_path == f"{r.job_id}/tasks/{r.task_id}/diagnostics.parquet"
+    assert isinstance(r.report_date, dt.date) and r.exclusions_path == "" and r.run_at
