@@ -53,7 +53,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = (F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit("")))
             .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")))
-    return (rows.join(dropped, "id", "left").withColumn("lines", lines)
+    # Merged at every size: the list of dropped lines grows with the documents.
+    return (rows.join(dropped.hint("merge"), "id", "left").withColumn("lines", lines)
             .select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c)
                       for c in docs.columns if c.lower() not in results],
                     F.size("lines").cast("long").alias("n_lines"),
