@@ -2,15 +2,17 @@
 
 A table key needs several minhashes that agree. Instead of drawing new minhashes for
 every table, two small collections of half keys are drawn and each pair of halves is a
-table: 14 + 14 halves of three minhashes give 196 tables from 84 minhashes, where
-separate tables would need 1,176. Two sets of similarity 0.8 share a key with
-probability 0.9999; every candidate is then confirmed on the full shingle sets.
+table: 18 + 18 halves of four minhashes give 324 tables from 144 minhashes, where separate
+tables would need 2,592. Two sets of similarity 0.8 share a key with probability 0.9998;
+every candidate is then confirmed on the full shingle sets.
 
 No step looks at all pairs of a group. Equal sets are one class, whose smallest id stands
-for them. In each table bucket, members are compared with one hub, the member whose half
-keys are the most common, which in a group of edited copies is the text closest to all.
-Further passes take buckets that still hold several groups and compare members with
-another hub each time, until a pass finds no link.
+for them. A first pass compares each class with one hub, the class that is the most common
+among those it shares halves with; in a group of edited copies that is the text closest to all, so
+large groups come together here at the cost of one row for each half. Only halves that
+still join different groups are then paired to table keys. In each table bucket, members are
+compared with a hub of another group, and with another one in each further pass, until a
+pass finds no link.
 """
 
 from __future__ import annotations
@@ -27,11 +29,14 @@ from rtspark.llm.tables import written
 from rtspark.llm.words import WHITE_SPACE, chunks, mix, shingle_hashes, word_hashes
 from rtspark.session import ship_package
 
-HALVES = 14
-HASHES_PER_HALF = 3
-# Of 28 half keys, sets of similarity 0.8 share 14 on average, and fewer than 4 with
+HALVES = 18
+HASHES_PER_HALF = 4
+# Of 36 half keys, sets of similarity 0.8 share 15 on average, and fewer than 4 with
 # probability 1e-5; candidates below that are not worth reading their texts for.
 LEAST_SHARED_HALVES = 4
+# Texts to read again are marked in a bitmap of this many places, so that what the tasks are
+# sent stays at 8 MB. Texts that share a place by chance are read for nothing.
+MARKS = 1 << 26
 
 
 def _multipliers() -> np.ndarray:
@@ -60,6 +65,8 @@ def _signatures(batches, width: int):
             for k, m in enumerate(multipliers):
                 least = np.minimum.reduceat((values ^ (m >> np.uint64(7))) * m, begin)
                 halves[full, k // HASHES_PER_HALF] = mix(halves[full, k // HASHES_PER_HALF] * m + least)
+            halves |= np.uint64(1)  # the last bit tells left halves from right ones
+            halves[:, :HALVES] ^= np.uint64(1)
         yield pa.RecordBatch.from_arrays(
             [rows.column("id"), pa.array(sizes), pa.array(digests[:, 0].view(np.int64)),
              pa.array(digests[:, 1].view(np.int64)),
@@ -68,8 +75,13 @@ def _signatures(batches, width: int):
             ["id", "n_shingles", "digest_1", "digest_2", "halves"])
 
 
-def _sets(batches, width: int):
-    for rows, data, offsets in chunks(batches, "text"):
+def _sets(batches, width: int, marks: np.ndarray):
+    def marked():
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            yield batch.filter(pa.array((marks[place >> 6] >> (place & 63)) & 1 == 1))
+
+    for rows, data, offsets in chunks(marked(), "text"):
         values, at = _distinct(*shingle_hashes(*word_hashes(data, offsets, WHITE_SPACE), width))
         yield pa.RecordBatch.from_arrays(
             [rows.column("id"), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.view(np.int64)))],
@@ -80,31 +92,59 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: in
     """Those of the distinct pairs (a, b) whose full shingle sets are similar enough."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                        F.col("halves").alias(f"halves_{name}"))
-    shared = F.size(F.filter(F.zip_with("halves_a", "halves_b", lambda x, y: x == y), lambda same: same))
+    shared = F.size(F.array_intersect("halves_a", "halves_b"))
     near = written(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                    .where(shared >= LEAST_SHARED_HALVES).select("a", "b", "n_a", "n_b"), "candidates")
-    wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    sets = written(texts.join(wanted, "id", "left_semi")
-                   .mapInArrow(partial(_sets, width=width), "id long, shingles array<long>")
-                   .dropDuplicates(["id"]), "shingles")
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("place")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("id"))
+    bits = (wanted.select(place).groupBy(F.shiftright("place", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[bits["word"]] = bits["bits"]
+    sets = written(texts.where("id is not null").select("id", "text", place)
+                   .mapInArrow(partial(_sets, width=width, marks=marks), "id long, shingles array<long>"), "shingles")
+    sets = sets.dropDuplicates(["id"])
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
             .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
-def _candidates(keys: DataFrame, preference: Column) -> DataFrame:
-    """Each bucket's members paired with the bucket's hub, the member preferred most.
-
-    ``keys`` holds (key, id, component); members that share the hub's component are done.
-    """
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _closest_hubs(halves: DataFrame) -> DataFrame:
+    """Each class with the hub that it shares the most halves with."""
+    # The hash only decides between equal weights, so that a retried task picks the same hub.
+    rank = F.sum("members") * F.lit(1 << 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))
+    ranked = halves.join(halves.groupBy("id").agg(rank.alias("rank")), "id")
+    hubs = ranked.groupBy("half").agg(F.max_by("id", "rank").alias("hub"))
+    closeness = F.col("shared") * F.lit(1 << 40) + F.pmod(F.xxhash64("hub"), F.lit(1 << 40))
+    return (halves.join(hubs, "half").where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("shared"))
+            .where(F.col("shared") >= LEAST_SHARED_HALVES)
+            .groupBy("id").agg(F.max_by("hub", closeness).alias("hub")).select(*_pair("id", "hub")).distinct())
+
+
+def _table_hubs(halves: DataFrame, components: DataFrame, step: int) -> DataFrame:
+    """Members of each table bucket that holds several groups, with a hub of another group."""
+    grouped = (halves.join(components.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", "half", F.coalesce("component", "id").alias("component")))
+    open_halves = (grouped.groupBy("half").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select("half"))
+    side = lambda bit: F.filter("halves", lambda half: half.bitwiseAND(F.lit(1)) == bit)
+    keys = (grouped.join(open_halves, "half").groupBy("id", "component").agg(F.collect_list("half").alias("halves"))
+            .select("id", "component", side(1).alias("right"), F.explode(side(0)).alias("left"))
+            .select("id", "component", "left", F.explode("right").alias("right"))
+            .select("id", "component", F.xxhash64("left", "right").alias("key")))
+    keys = written(keys, "keys")
+    preference = F.xxhash64("id", "key", F.lit(step))
     hubs = (keys.groupBy("key")
             .agg(F.max_by("id", preference).alias("hub"), F.max_by("component", preference).alias("hub_component"),
                  F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low < high").select("key", "hub", "hub_component"))
-    return (keys.join(hubs, "key").where("component <> hub_component")
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    return keys.join(hubs, "key").where("component <> hub_component").select(*_pair("id", "hub")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,32 +170,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = written(filled.join(smallest, same).where("id = class").dropDuplicates(["id"])
                       .select("id", "n_shingles", "halves"), "representatives")
 
-    # Only half keys that two classes share can meet in a table.
-    halves = classes.select("id", F.posexplode("halves").alias("place", "half"))
-    common = halves.groupBy("place", "half").agg(F.count("*").alias("members")).where("members > 1")
-    met = (halves.join(common, ["place", "half"]).groupBy("id")
-           .agg(F.collect_list(F.struct("place", "half")).alias("met"), F.sum("members").alias("weight")))
-    side = lambda test: F.filter("met", lambda x: test(x["place"]))
-    keys = (met.select("id", "weight", side(lambda p: p >= HALVES).alias("right"),
-                       F.explode(side(lambda p: p < HALVES)).alias("left"))
-            .select("id", "weight", "left", F.explode("right").alias("right"))
-            .select(F.xxhash64("left", "right").alias("key"), "id", "weight"))
-    shared_keys = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    keys = written(keys.join(shared_keys, "key", "left_semi"), "keys")
-
-    scramble = lambda salt: F.xxhash64("id", F.lit(salt))
-    hub_first = F.col("weight") * F.lit(1 << 20) + F.pmod(scramble(0), F.lit(1 << 20))
-    links = written(_confirmed(_candidates(keys.withColumn("component", F.col("id")), hub_first),
-                               classes, texts, width, percent), "links")
-    found, passes = not links.isEmpty(), 0
-    components = connected_components(links)
+    # Only halves that two classes share can meet in a table.
+    exploded = classes.select("id", F.explode("halves").alias("half"))
+    common = written(exploded.groupBy("half").agg(F.count("*").alias("members")).where("members > 1"), "common-halves")
+    halves = written(exploded.join(common, "half").select("id", "half", "members"), "halves")
+
+    links = written(_confirmed(_closest_hubs(halves), classes, texts, width, percent), "links")
+    components, step, found = connected_components(links), 0, True
     while found:
-        passes += 1
-        current = (keys.join(components.withColumnRenamed("node", "id"), "id", "left")
-                   .select("key", "id", F.coalesce("component", "id").alias("component")))
-        more = written(_confirmed(_candidates(current, F.xxhash64("id", "key", F.lit(passes))),
-                                  classes, texts, width, percent), "links")
-        found = not more.isEmpty()
+        more = written(_confirmed(_table_hubs(halves, components, step), classes, texts, width, percent), "links")
+        found, step = not more.isEmpty(), step + 1
         if found:
             links = links.union(more)
             components = connected_components(links)
