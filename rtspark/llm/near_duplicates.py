@@ -139,7 +139,8 @@ def _table_hubs(halves: DataFrame, components: DataFrame, step: int) -> DataFram
             .select("id", "component", "left", F.explode("right").alias("right"))
             .select("id", "component", F.xxhash64("left", "right").alias("key")))
     keys = written(keys, "keys")
-    preference = F.xxhash64("id", "key", F.lit(step))
+    # One order for all buckets of a pass, so that a class meets few hubs and not one a bucket.
+    preference = F.xxhash64("id", F.lit(step))
     hubs = (keys.groupBy("key")
             .agg(F.max_by("id", preference).alias("hub"), F.max_by("component", preference).alias("hub_component"),
                  F.min("component").alias("low"), F.max("component").alias("high"))
