@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rtspark.llm.calibration import fit_logistic
-from rtspark.llm.tables import fold
+from rtspark.llm.tables import fold, written
 from rtspark.llm.words import PUNCTUATION, chunks, word_hashes
 from rtspark.session import ship_package
 
@@ -27,15 +27,13 @@ _SHARES = (bytes(range(65, 91)), bytes(range(48, 58)), b"|", _SYMBOLS, b" \t\x0b
 FEATURES = len(_SHARES) + 4
 
 
-class QualityModel(NamedTuple):
-    """Line weights over standardised features, transition weights and the calibration."""
+class LineField(NamedTuple):
+    """Line weights over standardised features, and transition weights."""
 
     mean: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
-    intercept: float = 0.0
-    slope: float = 1.0
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +102,7 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, texts: np.ndarray) ->
     return good, pairs.sum(0)
 
 
-def fit_field(features: np.ndarray, texts: np.ndarray, good: np.ndarray) -> QualityModel:
+def fit_field(features: np.ndarray, texts: np.ndarray, good: np.ndarray) -> LineField:
     """Maximise the conditional likelihood of line labels, where a line has its text's label."""
     mean, spread = features.mean(0), features.std(0)
     spread[spread == 0] = 1.0
@@ -119,7 +117,7 @@ def fit_field(features: np.ndarray, texts: np.ndarray, good: np.ndarray) -> Qual
         gradient = np.concatenate((rows.T @ (labels - p), (observed - pairs).reshape(-1))) / len(rows) - 1e-2 * weights
         slow, fast = 0.9 * slow + 0.1 * gradient, 0.99 * fast + 0.01 * gradient**2
         weights += 0.1 * (slow / (1 - 0.9**step)) / (np.sqrt(fast / (1 - 0.99**step)) + 1e-8)
-    return QualityModel(mean, spread, weights[:-4], weights[-4:].reshape(2, 2))
+    return LineField(mean, spread, weights[:-4], weights[-4:].reshape(2, 2))
 
 
 def _example_lines(batches):
@@ -130,64 +128,54 @@ def _example_lines(batches):
                                            pa.list_(pa.float64()))], ["good", "features"])
 
 
-def _weigh(batches, model: QualityModel):
+def _weigh(batches, field: LineField):
     """Length-weighted share of good lines of each text."""
     for rows, data, offsets in chunks(batches, "text"):
         features, lengths, texts = line_features(data, offsets)
-        scores = model.weights[0] + ((features - model.mean) / model.spread) @ model.weights[1:]
-        good, _ = marginals(scores, model.transitions, texts)
+        scores = field.weights[0] + ((features - field.mean) / field.spread) @ field.weights[1:]
+        good, _ = marginals(scores, field.transitions, texts)
         share = np.add.reduceat(good * (lengths + 1), texts[:-1]) / np.add.reduceat(lengths + 1, texts[:-1])
         yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(share)], ["key", "share"])
 
 
-def _good_share(rows: DataFrame, model: QualityModel) -> DataFrame:
-    return rows.mapInArrow(partial(_weigh, model=model), f"key {rows.schema['key'].dataType.simpleString()}, share double")
-
-
-def learn_quality(examples: DataFrame) -> QualityModel:
-    """Learn from ``(text, good)`` with 1 or 0 as the label.
-
-    The field sees a bounded sample, drawn by hash; how a share of good lines turns into a
-    probability is set from all examples. With one class only, all texts get its share.
-    """
-    ship_package(examples.sparkSession)
-    rows = examples.where("good is not null").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                                                     F.col("good").cast("int").alias("good"))
-    usable = rows.where(F.char_length("text") <= LONGEST_EXAMPLE)
-    sample = None
-    for label in (0, 1):
-        some = usable.where(F.col("good") == label).orderBy(F.xxhash64("text")).limit(TEXTS_PER_CLASS)
-        sample = some if sample is None else sample.union(some)
-    lines = sample.mapInArrow(_example_lines, "good int, features array<double>").toPandas()
+def _learn_field(rows: DataFrame, known: DataFrame) -> LineField:
+    """Fit the field on a bounded sample of labelled texts, drawn by hash."""
+    some = [known.where(F.col("good") == label).orderBy(F.xxhash64("key")).limit(TEXTS_PER_CLASS) for label in (0, 1)]
+    sample = rows.join(written(some[0].union(some[1]), "quality-sample"), "key").select("text", "good")
+    lines = (sample.where(F.char_length("text") <= LONGEST_EXAMPLE)
+             .mapInArrow(_example_lines, "good int, features array<double>").toPandas())
     width = 3 * FEATURES
     if lines["good"].nunique() < 2:
-        model = QualityModel(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)))
-    else:
-        counts = lines["features"].str.len().to_numpy() // width
-        model = fit_field(np.concatenate(lines["features"].to_list()).reshape(-1, width),
-                          np.concatenate(([0], np.cumsum(counts))), lines["good"].to_numpy() == 1)
-    seen = (_good_share(rows.withColumnRenamed("good", "key"), model).groupBy(F.round("share", 3).alias("share"))
-            .agg(F.sum("key").alias("good"), F.count("*").alias("n")).toPandas())
-    intercept, slope = fit_logistic(seen["share"].to_numpy(float)[:, None], seen["good"].to_numpy(float),
-                                    seen["n"].to_numpy(float))
-    return model._replace(intercept=intercept, slope=slope)
+        return LineField(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)))
+    counts = lines["features"].str.len().to_numpy() // width
+    return fit_field(np.concatenate(lines["features"].to_list()).reshape(-1, width),
+                     np.concatenate(([0], np.cumsum(counts))), lines["good"].to_numpy() == 1)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, score)`` for every row: the probability that the whole text is of good quality.
 
-    A null or empty text is one empty line. Other columns are not read.
+    ``labels`` holds (id, quality) with 1 or 0 for the documents to learn from. The field sees a
+    bounded sample of them; how a share of good lines turns into a probability is set from
+    all. Without labels of both classes, the score is the share of good labels. A null or
+    empty text is one empty line. Repeated labels count once. Other columns are not read.
     """
     ship_package(docs.sparkSession)
-    shares = _good_share(docs.select(docs[id_col].alias("key"), docs[text_col].cast("string").alias("text")), model)
-    return shares.select(F.col("key").alias(id_col),
-                         (1 / (1 + F.exp(-(model.intercept + model.slope * F.col("share"))))).alias("score"))
+    rows = docs.select(docs[id_col].alias("key"), docs[text_col].cast("string").alias("text"))
+    known = (labels.select(labels[id_col].alias("key"), labels["quality"].cast("int").alias("good"))
+             .where("good is not null").dropDuplicates(["key"]))
+    shares = written(rows.mapInArrow(partial(_weigh, field=_learn_field(rows, known)),
+                                     f"key {rows.schema['key'].dataType.simpleString()}, share double"), "good-lines")
+    seen = (shares.join(known, "key").groupBy(F.round("share", 3).alias("share"))
+            .agg(F.sum("good").alias("good"), F.count("*").alias("n")).toPandas())
+    intercept, slope = fit_logistic(seen["share"].to_numpy(float)[:, None], seen["good"].to_numpy(float),
+                                    seen["n"].to_numpy(float))
+    return shares.select(F.col("key").alias(id_col), (1 / (1 + F.exp(-(intercept + slope * F.col("share"))))).alias("score"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the labels is held out."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 0
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out).select("doc_id", F.col("quality").alias("good"))
-    scored = score_quality(docs, learn_quality(docs.join(labels, "doc_id").select("text", "good")))
+    scored = score_quality(spark.read.parquet(f"{data_dir}/documents.parquet"),
+                           spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rtspark.llm.calibration import fit_logistic
-from rtspark.llm.tables import fold
+from rtspark.llm.tables import fold, written
 from rtspark.llm.words import PUNCTUATION, chunks, mix, word_hashes
 from rtspark.session import ship_package
 
-# Words share 2^20 hashed places, which bounds the model at 4 MB whatever the vocabulary.
-PLACE_BITS = 20
+# Words share 2^19 hashed places, which bounds the model at 2 MB whatever the vocabulary.
+PLACE_BITS = 19
 DISCOUNT = 2.0
 # Most words differ a little between the classes by chance alone. Only what a word's
 # log-likelihood difference has beyond this many nats counts for a text.
@@ -24,14 +23,6 @@ MARGIN = 2.0
 LEAST_EVIDENCE = 1e-3
 
 
-class ToxicityModel(NamedTuple):
-    """Evidence by word place, and the line from log evidence to log odds."""
-
-    evidence: np.ndarray
-    intercept: float
-    slope: float
-
-
 def _places(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
@@ -90,52 +81,40 @@ def _log_evidence(rows: DataFrame, evidence: np.ndarray) -> DataFrame:
     return rows.mapInArrow(partial(_weigh, evidence=evidence), f"key {key_type}, x double")
 
 
-def learn_toxicity(docs: DataFrame) -> ToxicityModel:
-    """Learn from ``(text, toxic, calibrates)``: all texts, with 1, 0 or null as the label.
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, score)`` for every row: the probability that the whole text is toxic.
 
-    Unlabelled texts add to the shared model. Rows that ``calibrates`` marks don't add to the
-    class models; they set how evidence turns into a probability, from counts by
-    evidence rather than from rows, so every labelled row takes part. Without rows of
-    both labels, all texts get the share of toxic rows as their score.
+    ``labels`` holds (id, toxic) with 1 or 0 for the documents to learn from. Three quarters of
+    them, drawn by hash, make up the class models, and every text adds to the shared one; the
+    last quarter sets how evidence turns into a probability. Without labels of both
+    classes, the score is the share of toxic labels. Null and empty texts have no evidence and
+    the lowest score. Repeated labels count once. Other columns are not read.
     """
     ship_package(docs.sparkSession)
-    for_words = docs.select(F.col("text").cast("string").alias("text"),
-                            F.when(~F.col("calibrates"), F.col("toxic")).cast("int").alias("toxic"))
-    counts = (for_words.mapInArrow(_count, "place long, toxic long, other long, before long")
+    rows = docs.select(docs[id_col].alias("key"), docs[text_col].cast("string").alias("text"))
+    calibrates = F.crc32(F.concat(F.lit("calibration "), F.col("key").cast("string")).cast("binary")) % 4 == 0
+    known = (labels.select(labels[id_col].alias("key"), labels["toxic"].cast("int").alias("toxic"))
+             .where("toxic is not null").dropDuplicates(["key"]))
+    # Merged at every size: labels grow with the documents.
+    counts = (rows.join(known.where(~calibrates).hint("merge"), "key", "left").select("text", "toxic")
+              .mapInArrow(_count, "place long, toxic long, other long, before long")
               .groupBy("place").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
                                     F.bit_or("before").alias("before")).toPandas())
-    evidence = _evidence(counts)
-    labelled = docs.where("calibrates and toxic is not null").select(F.col("toxic").alias("key"), F.col("text").cast("string"))
-    seen = (_log_evidence(labelled, evidence)
-            .groupBy(F.round("x", 2).alias("x")).agg(F.sum("key").alias("toxic"), F.count("*").alias("n")).toPandas())
+    weighed = written(_log_evidence(rows, _evidence(counts)), "evidence")
+    seen = (weighed.join(known.where(calibrates), "key").groupBy(F.round("x", 2).alias("x"))
+            .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas())
     intercept, slope = fit_logistic(seen["x"].to_numpy(float)[:, None], seen["toxic"].to_numpy(float),
                                     seen["n"].to_numpy(float))
-    return ToxicityModel(evidence, intercept, slope)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, score)`` for every row: the probability that the whole text is toxic.
-
-    Null and empty texts have no evidence and the lowest score. Other columns are not read.
-    """
-    ship_package(docs.sparkSession)
-    rows = docs.select(docs[id_col].alias("key"), docs[text_col].cast("string").alias("text"))
-    return _log_evidence(rows, model.evidence).select(
-        F.col("key").alias(id_col), (1 / (1 + F.exp(-(model.intercept + model.slope * F.col("x"))))).alias("score"))
+    return weighed.select(F.col("key").alias(id_col), (1 / (1 + F.exp(-(intercept + slope * F.col("x"))))).alias("score"))
 
 
-def learn_from_tables(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Learn from the texts of ``docs`` and the labels outside the held-out fold."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    part = F.coalesce(F.crc32(F.concat(F.lit("calibration "), F.col("doc_id").cast("string")).cast("binary")) % 4, F.lit(0))
-    known = labels.where(fold(F.col("doc_id"), 5) != 0).dropDuplicates(["doc_id"])
-    return learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id", "left")
-                          .select("text", "toxic", (part == 0).alias("calibrates")))
+def learning_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the held-out fifth."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where(fold(F.col("doc_id"), 5) != 0)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    scored = score_toxicity(docs, learn_from_tables(spark, docs, data_dir))
+    scored = score_toxicity(spark.read.parquet(f"{data_dir}/documents.parquet"), learning_labels(spark, data_dir))
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
