@@ -97,7 +97,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: in
                    .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                    .where(shared >= LEAST_SHARED_HALVES).select("a", "b", "n_a", "n_b"), "candidates")
     place = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("place")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = near.select(F.col("a").alias("id")).union(near.select("b"))
     bits = (wanted.select(place).groupBy(F.shiftright("place", 6).alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
     marks = np.zeros(MARKS // 64, np.int64)
@@ -127,25 +127,27 @@ def _closest_hubs(halves: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.max_by("hub", closeness).alias("hub")).select(*_pair("id", "hub")).distinct())
 
 
-def _table_hubs(halves: DataFrame, components: DataFrame, step: int) -> DataFrame:
+def _table_hubs(halves: DataFrame, components: DataFrame, step: int, percent: int) -> DataFrame:
     """Members of each table bucket that holds several groups, with a hub of another group."""
     grouped = (halves.join(components.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", "half", F.coalesce("component", "id").alias("component")))
+               .select("id", "n_shingles", "half", F.coalesce("component", "id").alias("component")))
     open_halves = (grouped.groupBy("half").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("half"))
     side = lambda bit: F.filter("halves", lambda half: half.bitwiseAND(F.lit(1)) == bit)
-    keys = (grouped.join(open_halves, "half").groupBy("id", "component").agg(F.collect_list("half").alias("halves"))
-            .select("id", "component", side(1).alias("right"), F.explode(side(0)).alias("left"))
-            .select("id", "component", "left", F.explode("right").alias("right"))
-            .select("id", "component", F.xxhash64("left", "right").alias("key")))
+    keys = (grouped.join(open_halves, "half").groupBy("id", "n_shingles", "component").agg(F.collect_list("half").alias("halves"))
+            .select("id", "n_shingles", "component", side(1).alias("right"), F.explode(side(0)).alias("left"))
+            .select("id", "n_shingles", "component", "left", F.explode("right").alias("right"))
+            .select("id", "n_shingles", "component", F.xxhash64("left", "right").alias("key")))
     keys = written(keys, "keys")
-    # One order for all buckets of a pass, so that a class meets few hubs and not one a bucket.
-    preference = F.xxhash64("id", F.lit(step))
+    preference = F.xxhash64("id", "key", F.lit(step))
     hubs = (keys.groupBy("key")
             .agg(F.max_by("id", preference).alias("hub"), F.max_by("component", preference).alias("hub_component"),
+                 F.max_by("n_shingles", preference).alias("hub_size"),
                  F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("key", "hub", "hub_component"))
-    return keys.join(hubs, "key").where("component <> hub_component").select(*_pair("id", "hub")).distinct()
+            .where("low < high").select("key", "hub", "hub_component", "hub_size"))
+    near_in_size = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
+    return (keys.join(hubs, "key").where((F.col("component") != F.col("hub_component")) & near_in_size)
+            .select(*_pair("id", "hub")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -172,14 +174,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .select("id", "n_shingles", "halves"), "representatives")
 
     # Only halves that two classes share can meet in a table.
-    exploded = classes.select("id", F.explode("halves").alias("half"))
+    exploded = classes.select("id", "n_shingles", F.explode("halves").alias("half"))
     common = written(exploded.groupBy("half").agg(F.count("*").alias("members")).where("members > 1"), "common-halves")
-    halves = written(exploded.join(common, "half").select("id", "half", "members"), "halves")
+    halves = written(exploded.join(common, "half").select("id", "n_shingles", "half", "members"), "halves")
 
     links = written(_confirmed(_closest_hubs(halves), classes, texts, width, percent), "links")
     components, step, found = connected_components(links), 0, True
     while found:
-        more = written(_confirmed(_table_hubs(halves, components, step), classes, texts, width, percent), "links")
+        more = written(_confirmed(_table_hubs(halves, components, step, percent), classes, texts, width, percent), "links")
         found, step = not more.isEmpty(), step + 1
         if found:
             links = links.union(more)
