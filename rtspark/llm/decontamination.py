@@ -26,7 +26,8 @@ class Index(NamedTuple):
     """Postings by term: items with their impacts, and each block's largest impact.
 
     Impacts are BM25 term scores divided by the item's score against itself, so a passage that
-    holds the whole item scores 1.
+    holds the whole item scores 1. The terms that most items share are not ``telling``: together they
+    bring no item to half the threshold, so a passage must reach the other half without them.
     """
 
     ids: np.ndarray
@@ -38,9 +39,21 @@ class Index(NamedTuple):
     block_at: np.ndarray
     blocks: np.ndarray
     block_impacts: np.ndarray
+    telling: np.ndarray
 
 
-def build_index(ids: np.ndarray, texts: pa.Array) -> Index:
+def _telling(term: np.ndarray, item: np.ndarray, impacts: np.ndarray, holders: np.ndarray, least: float) -> np.ndarray:
+    rank = np.empty(len(holders), np.int64)
+    rank[np.argsort(-holders, kind="stable")] = np.arange(len(holders))
+    order = np.lexsort((rank[term], item))
+    total = np.cumsum(impacts[order])
+    before = np.concatenate(([0.0], total))[np.searchsorted(item[order], item[order])]
+    reached = np.zeros(len(holders))
+    np.maximum.at(reached, rank[term[order]], total - before)
+    return np.maximum.accumulate(reached)[rank] > least / 2
+
+
+def build_index(ids: np.ndarray, texts: pa.Array, least: float) -> Index:
     words, at = word_hashes(*utf8(texts), PUNCTUATION)
     lengths = np.diff(at)
     item_of = np.repeat(np.arange(len(lengths)), lengths)
@@ -56,7 +69,8 @@ def build_index(ids: np.ndarray, texts: pa.Array) -> Index:
     first = np.flatnonzero(np.diff(term * len(lengths) + item // BLOCK_ITEMS, prepend=-1))
     start = lambda of: np.searchsorted(of, np.arange(len(terms) + 1))
     return Index(ids, np.split(words, at[1:-1]), terms, start(term), item, impacts, start(term[first]),
-                 item[first] // BLOCK_ITEMS, np.maximum.reduceat(impacts, first) if len(first) else impacts)
+                 item[first] // BLOCK_ITEMS, np.maximum.reduceat(impacts, first) if len(first) else impacts,
+                 _telling(term, item, impacts, holders, least))
 
 
 def _expand(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,10 +101,10 @@ def retrieve(index: Index, words: np.ndarray, texts: np.ndarray, least: float):
     begin = texts[text] + number * half
     end = np.minimum(begin + PASSAGE_WORDS, texts[text + 1])
     # Distinct terms of each passage that could reach the threshold at all.
-    peak = np.maximum.reduceat(index.impacts, index.item_at[:-1])
+    peak = np.where(index.telling, np.maximum.reduceat(index.impacts, index.item_at[:-1]), 0)
     reach = np.concatenate(([0.0], np.cumsum(peak[known[hits]])))
     lo, hi = np.searchsorted(hits, begin), np.searchsorted(hits, end)
-    live = np.flatnonzero(reach[hi] - reach[lo] >= least - 1e-9)
+    live = np.flatnonzero(reach[hi] - reach[lo] >= least / 2 - 1e-9)
     passage, place = _expand(lo[live], hi[live])
     pairs = np.unique(live[passage] * len(index.terms) + known[hits[place]])
     passage, term = np.divmod(pairs, len(index.terms))
@@ -161,7 +175,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         if batch.empty:
             break
         last = int(batch["item_id"].iloc[-1])
-        index = build_index(batch["item_id"].to_numpy(), pa.array(batch["text"], pa.string()))
+        index = build_index(batch["item_id"].to_numpy(), pa.array(batch["text"], pa.string()), least)
         found = rows.mapInArrow(partial(_search, index=index, least=least, overlap=overlap), schema)
         result = found if result is None else result.union(found)
     if result is None:
