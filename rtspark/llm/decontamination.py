@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from rtspark.llm.words import PUNCTUATION, chunks, shingle_hashes, utf8, word_hashes
 from rtspark.session import ship_package
 
-# Passages overlap by half, so each run of up to 64 words lies whole in one of them.
+# Passages of 128 words start every 96, so one of them holds two thirds or more of any piece of up
+# to 96 words. Longer items are indexed in such pieces.
 PASSAGE_WORDS = 128
-BLOCK_ITEMS = 64
+PASSAGE_STEP = 96
+BLOCK_ITEMS = 4
 K1, B = 1.2, 0.75
 SHINGLE_WORDS = 5
 # Items indexed at once; a larger benchmark takes several passes over the documents.
-ITEMS_PER_PASS = 50_000
+ITEMS_PER_PASS = 5_000
 
 
 class Index(NamedTuple):
@@ -42,7 +44,10 @@ class Index(NamedTuple):
 
 def build_index(ids: np.ndarray, texts: pa.Array) -> Index:
     words, at = word_hashes(*utf8(texts), PUNCTUATION)
-    lengths = np.diff(at)
+    pieces = np.maximum(-(-np.diff(at) // PASSAGE_STEP), 1)
+    owner, number = _expand(np.zeros(len(pieces), np.int64), pieces)
+    wholes = np.split(words, at[1:-1])
+    lengths = np.diff(np.append(at[owner] + number * np.diff(at)[owner] // pieces[owner], at[-1]))
     item_of = np.repeat(np.arange(len(lengths)), lengths)
     terms, term_of = np.unique(words, return_inverse=True)
     pairs, frequency = np.unique(term_of * len(lengths) + item_of, return_counts=True)
@@ -55,7 +60,7 @@ def build_index(ids: np.ndarray, texts: pa.Array) -> Index:
     # Postings are in order of term and item, so those of a block stand together.
     first = np.flatnonzero(np.diff(term * len(lengths) + item // BLOCK_ITEMS, prepend=-1))
     start = lambda of: np.searchsorted(of, np.arange(len(terms) + 1))
-    return Index(ids, np.split(words, at[1:-1]), terms, start(term), item, impacts, start(term[first]),
+    return Index(ids[owner], [wholes[k] for k in owner], terms, start(term), item, impacts, start(term[first]),
                  item[first] // BLOCK_ITEMS, np.maximum.reduceat(impacts, first) if len(first) else impacts)
 
 
@@ -81,10 +86,9 @@ def retrieve(index: Index, words: np.ndarray, texts: np.ndarray, least: float):
     known[known == len(index.terms)] = 0
     hits = np.flatnonzero(index.terms[known] == words)
     counts = np.diff(texts)
-    half = PASSAGE_WORDS // 2
-    passages = np.maximum(-(-counts // half) - 1, (counts > 0).astype(np.int64))
+    passages = np.where(counts > 0, 1 + -(-np.maximum(counts - PASSAGE_WORDS, 0) // PASSAGE_STEP), 0)
     text, number = _expand(np.zeros(len(counts), np.int64), passages)
-    begin = texts[text] + number * half
+    begin = texts[text] + number * PASSAGE_STEP
     end = np.minimum(begin + PASSAGE_WORDS, texts[text + 1])
     # Distinct terms of each passage that could reach the threshold at all.
     peak = np.maximum.reduceat(index.impacts, index.item_at[:-1])
@@ -97,13 +101,14 @@ def retrieve(index: Index, words: np.ndarray, texts: np.ndarray, least: float):
 
     n_blocks = len(index.ids) // BLOCK_ITEMS + 1
     source, posting = _expand(index.block_at[term], index.block_at[term + 1])
-    blocks, bound = _sums(passage[source] * n_blocks + index.blocks[posting], index.block_impacts[posting])
-    blocks = blocks[bound >= least - 1e-9]
-    worth = np.isin(passage, blocks // n_blocks)
+    bound = np.bincount(passage[source] * n_blocks + index.blocks[posting], index.block_impacts[posting],
+                        minlength=len(begin) * n_blocks)
+    worth_scoring = bound >= least - 1e-9
+    worth = worth_scoring.reshape(-1, n_blocks).any(1)[passage]
     passage, term = passage[worth], term[worth]
     source, posting = _expand(index.item_at[term], index.item_at[term + 1])
     item = index.items[posting]
-    worth = np.isin(passage[source] * n_blocks + item // BLOCK_ITEMS, blocks)
+    worth = worth_scoring[passage[source] * n_blocks + item // BLOCK_ITEMS]
     found, score = _sums(passage[source][worth] * len(index.ids) + item[worth], index.impacts[posting][worth])
     passage, item = np.divmod(found[score >= least - 1e-9], len(index.ids))
     return zip(begin[passage], end[passage], text[passage], item, score[score >= least - 1e-9], strict=True)
@@ -127,11 +132,12 @@ def _search(batches, index: Index, least: float, overlap: float):
             question = own[:-answer] if len(own) > answer else own
             shares = (_overlap(question, near), _overlap(own[-answer:], near))
             if min(shares) >= overlap:
-                best[text, item] = max(best.get((text, item), (0.0, 0.0, 0.0)), (float(score), *shares))
+                key = text, index.ids[item]
+                best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (float(score), *shares))
         text, item = np.array(list(best), np.int64).reshape(-1, 2).T
         score, question, answer = np.array(list(best.values()), float).reshape(-1, 3).T
         yield pa.RecordBatch.from_arrays(
-            [rows.column("id").take(pa.array(text)), pa.array(index.ids[item]), pa.array(score), pa.array(question), pa.array(answer)],
+            [rows.column("id").take(pa.array(text)), pa.array(item), pa.array(score), pa.array(question), pa.array(answer)],
             ["id", "item_id", "score", "question_overlap", "answer_overlap"])
 
 
