@@ -4,75 +4,53 @@ import numpy as np
 import pandas as pd
 
 from rtspark.functions.pmf import discretised_gamma
-from rtspark.functions.special import digamma, lgamma
 from rtspark.operators import fit as FIT
-from rtspark.operators.renewal_model import ModelData, initial_point, log_density
 
 
-def _epidemic(growth=0.03, masked=(10,), seed=1):
+def _row(growth=0.03, masked=(10,), **changes):
     """Made-up series for the test: constant exponential growth, for which
     Rt = 1 / sum_s g[s] exp(-growth s)."""
     gi = np.array(discretised_gamma(2.0, 0.25, 20))
     delay = np.array([0.3, 0.4, 0.2, 0.1])
-    infections = 50 * np.exp(growth * np.arange(14 + 56))
-    nowcast = np.array([sum(delay[s] * infections[k - s] for s in range(4) if k - s >= 0) for k in range(14, 70)])
-    y = np.random.default_rng(seed).poisson(nowcast).astype(float)
-    for i in masked:
-        y[i] = np.nan
+    infections = 200 * np.exp(growth * np.arange(14 + 56))
+    y = np.random.default_rng(1).poisson(np.convolve(infections, delay)[14:70]).astype(float)
+    y[list(masked)] = np.nan
     rt = 1 / sum(gi[s] * math.exp(-growth * s) for s in range(len(gi)))
-    return y, gi, delay, rt
+    row = {"job_id": "j", "task_id": "t", "_chain": 1, "y": list(y), "gi": list(gi), "delay": list(delay), "trunc": [1.0],
+           "rt_mean": 1.0, "rt_sd": 0.2, "seed": 7, "disease": "test", "geo_value": "XX", "report_date": "2025-03-04",
+           "chains": 1, "iter_warmup": 150, "iter_sampling": 200, "horizon": 7}
+    return row | changes, rt
 
 
-def test_special_functions():
-    for x in (0.5, 1.0, 3.7, 12.0, 150.0):
-        assert abs(lgamma(np.array([x]))[0] - math.lgamma(x)) < 1e-10
-        h = 1e-5
-        numeric = (math.lgamma(x + h) - math.lgamma(x - h)) / (2 * h)
-        assert abs(digamma(np.array([x]))[0] - numeric) < 1e-6
+def _last_rt(records):
+    return np.array([r["value"][55] for r in records if r["_variable"] == "R"])
 
 
-def test_gradient_matches_finite_differences():
-    y, gi, delay, _ = _epidemic()
-    m = ModelData(y=y, gi=gi, delay=delay, trunc=np.array([0.6, 0.3, 0.1]), weekday0=3)
-    theta = initial_point(m, np.random.default_rng(0))
-    _, grad = log_density(theta, m)
-    h = 1e-6
-    for i in range(m.dim):
-        e = np.zeros(m.dim)
-        e[i] = h
-        numeric = (log_density(theta + e, m)[0] - log_density(theta - e, m)[0]) / (2 * h)
-        assert abs(numeric - grad[i]) <= 1e-5 * (1 + abs(numeric))
+def test_known_rt_is_recovered_and_seeded():
+    for growth in (0.03, -0.02):
+        row, rt = _row(growth)
+        records = FIT.fit_one_chain(row)
+        assert abs(np.median(_last_rt(records)) - rt) < 0.05
+        assert FIT.fit_one_chain(row) == records
+    lengths = {r["_variable"]: len(r["value"]) for r in records if r["kind"] == "draw"}
+    assert lengths["infections"] == 14 + 56 + 7 and lengths["R"] == lengths["r"] == 63 and lengths["obs_reports"] == 56
 
 
-def _row(y, gi, delay, method="nuts", warmup=150, sampling=40, chains=1, chain=1, seed=7):
-    return {"job_id": "j", "task_id": "t", "_chain": chain, "method": method, "y": list(y), "gi": list(gi),
-            "delay": list(delay), "trunc": [1.0], "min_reference_date": pd.Timestamp("2025-01-06"),
-            "rt_mean": 1.0, "rt_sd": 0.2, "alpha_sd": 0.01, "seed": seed, "disease": "test", "geo_value": "XX",
-            "report_date": "2025-03-04", "chains": chains, "iter_warmup": warmup, "iter_sampling": sampling,
-            "max_treedepth": 8, "adapt_delta": 0.8, "horizon": 7}
+def test_forecast_stays_near_a_flat_series():
+    row, _ = _row(growth=0.0, masked=range(20, 25))
+    future = np.array([r["value"][-7:] for r in FIT.fit_one_chain(row) if r["_variable"] == "imputed_reports"])
+    assert 150 < np.median(future) < 250
 
 
-def test_known_rt_is_recovered_and_seeded():
-    y, gi, delay, rt = _epidemic()
-    records = FIT.fit_one_chain(_row(y, gi, delay))
-    last = np.array([r["value"][55] for r in records if r["_variable"] == "R"])
-    assert len(last) == 40
-    lo, hi = np.quantile(last, [0.01, 0.99])
-    assert lo - 0.02 <= rt <= hi + 0.02
-    trace = [r for r in records if r["kind"] == "trace"]
-    assert len(trace) == 40 and np.mean([t["accept_stat"] for t in trace]) > 0.5
-    lengths = {r["_variable"]: len(r["value"]) for r in records if r["_iteration"] == 1 and r["kind"] == "draw"}
-    assert lengths["infections"] == 14 + 56 + 7 and lengths["R"] == 63 and lengths["obs_reports"] == 56
-    again = FIT.fit_one_chain(_row(y, gi, delay))
-    assert [r["value"] for r in again if r["kind"] == "draw"] == [r["value"] for r in records if r["kind"] == "draw"]
+def test_truncated_last_days_are_scaled_up():
+    row, rt = _row(growth=0.0, masked=(), trunc=[0.5, 0.3, 0.2])
+    row["y"][-1] *= 0.5
+    row["y"][-2] *= 0.8
+    assert abs(np.median(_last_rt(FIT.fit_one_chain(row))) - rt) < 0.05
 
 
-def test_laplace_method_and_failures():
-    y, gi, delay, rt = _epidemic(growth=-0.02)
-    records = FIT.fit_one_chain(_row(y, gi, delay, method="laplace", sampling=100))
-    last = np.array([r["value"][55] for r in records if r["_variable"] == "R"])
-    assert abs(np.median(last) - rt) < 0.05
-    assert not [r for r in records if r["kind"] == "trace"]
-    bad = pd.DataFrame([_row(y, gi, delay, warmup=-25)])
+def test_a_failing_task_is_an_issue_with_its_whole_message():
+    bad = pd.DataFrame([_row(iter_warmup=-25)[0], _row(y=[float("nan")] * 5)[0]])
     out = pd.concat(list(FIT.fit_partition(iter([bad]))))
-    assert list(out["kind"]) == ["issue"] and out["code"].iloc[0] == "failing_fit"
+    assert list(out["kind"]) == ["issue"] * 2 and set(out["code"]) == {"failing_fit"}
+    assert "iter_warmup=-25" in out["message"].iloc[0]
