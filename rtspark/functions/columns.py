@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # Stored disease label -> canonical disease name. COVID-19 counts are stored under
 # the variant label; rows stored under the bare name 'COVID-19' are an older feed
 # and are never selected, so that the two cannot be counted twice.
-DISEASE_ALIASES = {"COVID-19/Omicron": "COVID-19", "Influenza": "Influenza", "RSV": "RSV"}
+DISEASE_ALIASES = {"COVID-19/Omicron": "COVID-19", "Influenza": "Influenza", "RSV": "RSV", "test": "test"}
 
 # Diseases a task may name.
 DISEASES = ["COVID-19", "Influenza", "RSV"]

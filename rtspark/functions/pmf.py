@@ -78,7 +78,8 @@ def discretised_gamma(shape, rate, max_lag) -> list[float] | None:
         return None
     lags = np.arange(int(max_lag) + 1, dtype=float)
     g = cdf_integral(np.concatenate([[-1.0], lags, [lags[-1] + 1.0]]), float(shape), float(rate))
-    mass = g[2:] - 2.0 * g[1:-1] + g[:-2]
+    # Rounding leaves masses just below 0 in long tails.
+    mass = np.maximum(g[2:] - 2.0 * g[1:-1] + g[:-2], 0.0)
     mass[0] = 0.0
     total = mass.sum()
     if not total > 0:

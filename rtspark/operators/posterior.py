@@ -130,7 +130,7 @@ def quantile_summaries(draws: DataFrame, fit_dates: DataFrame, observations: Dat
                                  at((1 + F.col("_width")) / 2).alias("_upper"))
     else:
         grouped = (labelled.groupBy(*keys).agg(
-            F.array_sort(F.collect_list("value")).alias("_sorted"), F.first(widths).alias("_widths")))
+            F.sort_array(F.collect_list("value")).alias("_sorted"), F.first(widths).alias("_widths")))
         n = F.size("_sorted")
         per_width = grouped.select(*keys, F.explode("_widths").alias("_width"), "_sorted")
         stats = per_width.select(

@@ -20,8 +20,11 @@ def config_validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed task table of every valid config; invalid ones are quarantined."""
-    return C.intake(tables.task_configs(spark, data_dir)).select(*C.INTAKE_COLUMNS)
+    """Typed task table of every valid config; invalid ones are written with their issues to
+    a ``config-quarantine`` table in the shared folder."""
+    configs = tables.task_configs(spark, data_dir)
+    C.quarantine(configs).write.parquet(scratch_path(spark, "config-quarantine"))
+    return C.intake(configs).select(*C.INTAKE_COLUMNS)
 
 
 def valid_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -305,12 +305,12 @@ def rt_release_table(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped, and low-count series keep their row with Rt blanked and the label
     'Not Estimated'."""
     headline = latest_rt_estimates(spark, data_dir)
-    labels = labels_of(spark, data_dir).select("task_id", "report_date")
-    diagnostics = task_diagnostics(spark, data_dir)
-    low = (diagnostics.filter(F.col("diagnostic") == "low_case_count_flag")
-           .select("job_id", "task_id", (F.col("value") == 1.0).alias("low_case_count_flag")))
+    # From the observations: a fit without a sampler trace has no diagnostics.
+    sums = D.observed_low_counts(tables.fit_observations(spark, data_dir)).drop("job_id")
+    labels = (labels_of(spark, data_dir).join(sums, on="task_id", how="left")
+              .select("task_id", "report_date", D.low_count_flag().alias("low_case_count_flag")))
     states = R.states_by_decision(R.parse_review_rows(tables.review_sheet_rows(spark, data_dir)))
-    table = headline.join(labels, on="task_id", how="left").join(low, on=["job_id", "task_id"], how="left")
+    table = headline.join(labels, on="task_id", how="left")
     kept = R.released(table, states)
     blank = F.coalesce(F.col("low_case_count_flag"), F.lit(False))
     rt_cols = ["rt_median", "rt_lower", "rt_upper", "prob_above_one"]

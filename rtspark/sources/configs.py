@@ -54,6 +54,11 @@ def _is_integral(kind: Column) -> Column:
     return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
+def _number(path: str, type_name: str) -> Column:
+    """The field if it is a number; numbers sent as text are NULL."""
+    return F.when(_kind(path).rlike(_NUMERIC_KINDS), _typed(path, type_name))
+
+
 def _is_date_text(path: str) -> Column:
     text = _typed(path, "string")
     return ((_kind(path) == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}$")
@@ -66,8 +71,14 @@ def _sorted_names(checks: list[tuple[str, Column]]) -> Column:
 
 
 def parse_configs(configs: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed body) and ``_keys`` (its top-level keys)."""
-    return (configs.withColumn("_v", F.expr("try_parse_json(body)"))
+    """Add ``_v`` (the parsed body) and ``_keys`` (its top-level keys).
+
+    The parser stops after the first value, so the body is parsed as the only element of
+    an array: text or another value after the object makes it unparsed.
+    """
+    return (configs.withColumn("_all", F.expr("try_parse_json(concat('[', body, ']'))"))
+            .withColumn("_v", F.expr("CASE WHEN variant_get(_all, '$[1]') IS NULL THEN variant_get(_all, '$[0]') END"))
+            .drop("_all")
             .withColumn("_keys", F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT"),
                                         F.expr("json_object_keys(body)"))))
 
@@ -142,13 +153,13 @@ def typed_tasks(checked: DataFrame, with_extras: bool = False) -> DataFrame:
         *[F.try_to_date(_typed(f"$.{k}", "string"), "yyyy-MM-dd").alias(k)
           for k in ["report_date", "production_date", "min_reference_date", "max_reference_date"]],
         as_of.alias("as_of_date"),
-        _typed("$.seed", "int").alias("seed"),
-        _typed("$.horizon", "int").alias("horizon"),
-        _typed("$.sampler_opts.chains", "int").alias("chains"),
-        _typed("$.sampler_opts.iter_warmup", "int").alias("iter_warmup"),
-        _typed("$.sampler_opts.iter_sampling", "int").alias("iter_sampling"),
-        _typed("$.sampler_opts.max_treedepth", "int").alias("max_treedepth"),
-        _typed("$.sampler_opts.adapt_delta", "double").alias("adapt_delta"),
+        _number("$.seed", "int").alias("seed"),
+        _number("$.horizon", "int").alias("horizon"),
+        _number("$.sampler_opts.chains", "int").alias("chains"),
+        _number("$.sampler_opts.iter_warmup", "int").alias("iter_warmup"),
+        _number("$.sampler_opts.iter_sampling", "int").alias("iter_sampling"),
+        _number("$.sampler_opts.max_treedepth", "int").alias("max_treedepth"),
+        _number("$.sampler_opts.adapt_delta", "double").alias("adapt_delta"),
         widths.alias("quantile_width"),
         threshold_for(disease, thresholds).alias("low_case_count_threshold"),
         _typed("$.exclusions.path", "string").alias("exclusions_path"),

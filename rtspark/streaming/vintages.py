@@ -12,6 +12,7 @@ written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,7 +47,11 @@ def start_vintage_stream(spark: SparkSession, landing: str, exclusions: DataFram
     stream = reader.parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = flagged_series(batch, exclusions)
+        # A batch may hold only some files of a vintage, so each vintage that it touches is
+        # counted from all files landed so far; the last of its batches sees it whole.
+        landed = batch.sparkSession.read.schema(VISITS_SCHEMA).parquet(landing)
+        vintages = batch.select("report_date").distinct()
+        out = flagged_series(landed.join(vintages, on="report_date", how="left_semi"), exclusions)
         (out.select(*[f.name for f in OUTPUT_SCHEMA.fields]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(output))
 
@@ -61,8 +66,7 @@ def read_vintage_output(spark: SparkSession, output: str) -> DataFrame:
         "report_date", "reference_date", "geo_value", "disease", "confirm", "excluded", "low_case_count_flag")
 
 
-def land_vintages(visits: DataFrame, landing: str) -> None:
-    """Write counts as one file per vintage under ``landing`` (how a feed that
-    delivers whole vintages looks to the stream)."""
-    (visits.repartition("report_date").write.mode("append").partitionBy("report_date").parquet(landing))
+def land_vintages(visits: DataFrame, landing: str, files: int = 8) -> None:
+    """Write counts under ``landing`` with up to ``files`` files per vintage, split by facility."""
+    (visits.repartition("report_date", F.pmod(F.xxhash64("facility"), F.lit(files))).write.mode("append").partitionBy("report_date").parquet(landing))
 
