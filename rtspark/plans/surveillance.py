@@ -119,8 +119,7 @@ def latest_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     that filter prunes every older vintage's files.
     """
     visits = _visits(spark, data_dir)
-    latest = visits.agg(F.max("report_date").alias("report_date"))
-    current = visits.join(latest, on="report_date", how="left_semi")
+    current = visits.where(F.col("report_date") == visits.agg(F.max("report_date")).scalar())
     masked = S.apply_exclusions(S.daily_series(S.window_counts(current)), _exclusions(spark, data_dir))
     flags = S.low_case_count_flags(masked).select(*S.SERIES_KEYS, "low_case_count_flag")
     return masked.join(flags, on=S.SERIES_KEYS, how="left").select(
