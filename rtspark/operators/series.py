@@ -9,6 +9,8 @@ facility count only grows the scan, never a single task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,21 +54,20 @@ def national_series(counts: DataFrame) -> DataFrame:
             .select(*SERIES_COLUMNS))
 
 
-def daily_series(counts: DataFrame) -> DataFrame:
-    """State and national series from one scan and one shuffle.
+def daily_series(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """State and national series from one scan and one shuffle, apart for each value of ``by``.
 
     A grouping set per level; ``grouping_id`` tells the national total apart from
     a stored geography, and the per-geography 'US' group is dropped so that the
     nation has one series.
     """
-    grouped = (counts.groupingSets([["report_date", "reference_date", "disease", "geo_value"],
-                                    ["report_date", "reference_date", "disease"]],
-                                   "report_date", "reference_date", "disease", "geo_value")
+    nation = [*by, "report_date", "reference_date", "disease"]
+    grouped = (counts.groupingSets([[*nation, "geo_value"], nation], *nation, "geo_value")
                .agg(F.sum("value").alias("confirm"), F.grouping_id().alias("_level")))
     return (grouped
             .filter(((F.col("_level") == 0) & (F.col("geo_value") != F.lit(NATIONAL))) | (F.col("_level") == 1))
             .withColumn("geo_value", F.when(F.col("_level") == 1, F.lit(NATIONAL)).otherwise(F.col("geo_value")))
-            .select(*SERIES_COLUMNS))
+            .select(*by, *SERIES_COLUMNS))
 
 
 def exclusion_keys(exclusions: DataFrame) -> DataFrame:
@@ -171,8 +172,6 @@ def facility_activity(visits: DataFrame, window_days: int = WINDOW_DAYS, share:
     Active when the count reaches ``share`` of the window, rounded up (53 of 56).
     Every facility with any row in the vintage is listed.
     """
-    import math
-
     min_days = math.ceil(share * window_days - 1e-9)
     in_window = F.col("reference_date").between(window_start(F.col("report_date"), window_days),
                                                 window_end(F.col("report_date")))
@@ -182,6 +181,25 @@ def facility_activity(visits: DataFrame, window_days: int = WINDOW_DAYS, share:
     return days.withColumn("active", F.col("active_days") >= F.lit(min_days))
 
 
+def activity_by_disease(visits: DataFrame, share: float = 0.94) -> DataFrame:
+    """Facilities and active ones per vintage, stored geography and disease.
+
+    A facility's reported days are bits of one number, so that they combine before the
+    shuffle without a distinct count.
+    """
+    lag = F.datediff("report_date", "reference_date")
+    counted = (F.col("metric") == F.lit(COUNT_METRIC)) & F.col("value").isNotNull() & lag.between(1, WINDOW_DAYS)
+    aliases = {stored: name for stored, name in DISEASE_ALIASES.items() if name in DISEASES}
+    days = (visits.filter(F.col("disease").isin(list(aliases)))
+            .withColumn("disease", canonical_disease(F.col("disease"), aliases))
+            .groupBy(*SERIES_KEYS, "facility")
+            .agg(F.bit_or(F.when(counted, F.expr("shiftleft(1L, datediff(report_date, reference_date))"))).alias("days")))
+    active = F.coalesce(F.bit_count("days"), F.lit(0)) >= math.ceil(share * WINDOW_DAYS - 1e-9)
+    return (days.groupBy(*SERIES_KEYS)
+            .agg(F.count("*").alias("n_facilities"), F.count_if(active).alias("n_active"))
+            .withColumn("active_share", F.col("n_active") / F.col("n_facilities")))
+
+
 def weekly_totals(series: DataFrame, weeks: int = 8) -> DataFrame:
     """Weekly totals, weeks ending the day before the report date (week 1 is
     R-7 to R-1). Totals skip NULLs and are 0 when every day is NULL."""

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rtspark.operators import requests as Q
 from rtspark.operators import tasks_check as TC
 from rtspark.session import scratch_path
 from rtspark.sources import configs as C
 from rtspark.sources import tables
+from rtspark.sources.config_files import write_configs
 from rtspark.sources.metadata import read_metadata, write_metadata
 
 
@@ -78,3 +80,47 @@ def task_preflight_status(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = valid_tasks(spark, data_dir)
     attached = TC.attach_parameters(tasks, tables.delay_parameters(spark, data_dir))
     return TC.preflight(tasks, attached, tables.facility_visits(spark, data_dir))
+
+
+def configure_jobs(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
+    """Plan every accepted job request and write its task configs under ``output_root``, a new
+    folder: the files below ``configs``, the plan and the rejected requests as tables."""
+    requests = Q.checked_requests(tables.job_requests(spark, data_dir))
+    (requests.filter("reason is not null").select("request_id", "job_id", "reason")
+     .write.parquet(f"{output_root}/rejected"))
+    planned = Q.planned_configs(requests, tables.facility_visits(spark, data_dir, ["geo_value"]))
+    planned.write.parquet(f"{output_root}/plan")
+    plan = spark.read.schema(planned.schema).parquet(f"{output_root}/plan")
+    write_configs(plan, f"{output_root}/configs")
+    return plan
+
+
+def job_request_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configure all requested jobs in a fresh folder under the shared folder."""
+    return configure_jobs(spark, data_dir, scratch_path(spark, "job-configs"))
+
+
+JOB_REQUEST_CONFIGS_SQL = """
+WITH r AS (
+  SELECT * REPLACE (coalesce(facility_active_proportion, 0.94) AS facility_active_proportion),
+         list_distinct(list_filter(list_transform(string_split(state, ','), lambda x: trim(x)), lambda x: x <> '')) AS states,
+         list_distinct(list_filter(list_transform(string_split(disease, ','), lambda x: trim(x)), lambda x: x <> '')) AS diseases,
+         list_transform(string_split(coalesce(task_exclusions, ''), ','),
+                        lambda x: trim(split_part(x, ':', 1)) || ':' || trim(split_part(x, ':', 2))) AS pairs
+  FROM job_requests
+), accepted AS (
+  SELECT * FROM r WHERE job_id <> '' AND facility_active_proportion BETWEEN 0 AND 1
+    AND list_has_all(['COVID-19', 'Influenza', 'RSV', 'test', CASE WHEN trim(disease) = 'all' THEN 'all' END], diseases)
+), geos AS (
+  SELECT list(DISTINCT geo_value) FILTER (WHERE regexp_full_match(geo_value, '[A-Z]{2}') AND geo_value <> 'US') || ['US'] AS g
+  FROM facility_visits
+), by_state AS (
+  SELECT accepted.* EXCLUDE (disease), unnest(CASE WHEN trim(state) = 'all' THEN g ELSE states END) AS geo_value, disease AS d
+  FROM accepted, geos
+), tasks AS (
+  SELECT *, unnest(CASE WHEN trim(d) = 'all' THEN ['COVID-19', 'Influenza', 'RSV'] ELSE diseases END) AS disease FROM by_state
+)
+SELECT request_id, job_id, geo_value, CASE geo_value WHEN 'US' THEN 'country' ELSE 'state' END AS geo_type, disease, report_date,
+       (report_date - 56)::DATE AS min_reference_date, (report_date - 1)::DATE AS max_reference_date,
+       facility_active_proportion, 'gold/' || strftime(report_date, '%Y-%m-%d') || '.parquet' AS data_path
+FROM tasks WHERE NOT list_contains(pairs, geo_value || ':' || disease)"""

@@ -17,7 +17,7 @@ from rtspark.plans.parameters import latest_truncation_of
 from rtspark.session import scratch_path
 from rtspark.sources import configs as C
 from rtspark.sources import tables
-from rtspark.sources.fit_tables import publish_outputs
+from rtspark.sources.fit_tables import publish_outputs, read_task_partitioned, write_task_partitioned
 
 
 def labels_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,3 +340,36 @@ def publish(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
 def publish_fit_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every saved fit's outputs into a fresh folder under the shared folder."""
     return publish(spark, data_dir, scratch_path(spark, "fit-outputs"))
+
+
+# --- outputs from stored fits ---------------------------------------------------------------
+
+SAVED_FIT = {"posterior_draws": tables.posterior_draws, "fit_dates": tables.fit_dates,
+             "fit_observations": tables.fit_observations, "sampler_trace": tables.sampler_trace}
+
+
+def store_fits(spark: SparkSession, data_dir: str, fit_root: str) -> None:
+    """Store the tables of every fit by job and task, replacing those tasks' earlier fits."""
+    for name, read in SAVED_FIT.items():
+        write_task_partitioned(read(spark, data_dir), f"{fit_root}/{name}", [])
+
+
+def rebuild_outputs(spark: SparkSession, data_dir: str, fit_root: str, output_root: str, widths: list[float]) -> DataFrame:
+    """Publish samples, summaries and diagnostics of stored fits again, with intervals of the
+    given widths for every task; return the summaries as written."""
+    draws, dates, observations, trace = [read_task_partitioned(spark, f"{fit_root}/{name}", read(spark, data_dir).schema)
+                                         for name, read in SAVED_FIT.items()]
+    # Every stored fit takes the widths, one without a config as well.
+    ids = draws.select("task_id").union(observations.select("task_id")).distinct()
+    labels = ids.join(labels_of(spark, data_dir), on="task_id", how="left").withColumn("quantile_width", F.array(*map(F.lit, widths)))
+    summaries = O.quantile_summaries(draws, dates, observations, labels, keep_raw_name=True)
+    publish_outputs(spark, output_root, draws, O.samples(draws, dates, observations, labels, keep_raw_name=True), summaries,
+                    D.task_diagnostics(trace, draws, observations, labels))
+    return read_task_partitioned(spark, f"{output_root}/summaries", summaries.schema).select(O.SUMMARY_COLUMNS)
+
+
+def outputs_from_saved_fits(spark: SparkSession, data_dir: str, widths: tuple[float, ...] = (0.5, 0.8, 0.95)) -> DataFrame:
+    """Summaries rebuilt from stored fits alone, for interval widths chosen after fitting."""
+    root = scratch_path(spark, "saved-fits")
+    store_fits(spark, data_dir, f"{root}/fit")
+    return rebuild_outputs(spark, data_dir, f"{root}/fit", f"{root}/outputs", list(widths))

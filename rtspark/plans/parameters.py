@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rtspark.functions.columns import DISEASES
+from rtspark.functions.columns import DISEASES, array_sum
 from rtspark.functions.pmf import gamma_pmf
 from rtspark.operators import parameters as PM
 from rtspark.operators import series as S
@@ -167,3 +167,28 @@ def gamma_interval_pmf(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = tables.interval_specs(spark, data_dir)
     ship_package(spark)
     return specs.select("spec_id", gamma_pmf(F.col("shape"), F.col("rate"), F.col("max_lag")).alias("pmf"))
+
+
+def truncation_adjusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A nowcast without a model: each day's count divided by the share of its visits that the
+    truncation estimate in force expects to be reported by then. Both columns are NULL for
+    series without a valid estimate."""
+    chosen = PM.with_pmf_status(latest_truncation_of(spark, data_dir)).filter(F.col("pmf_status") == "valid")
+    lags = F.sequence(F.lit(1), F.size("value"))
+    shares = chosen.select(*S.SERIES_KEYS, F.transform(lags, lambda n: array_sum(F.slice("value", 1, n))).alias("shares"))
+    lag = F.datediff("report_date", "reference_date") - 1
+    share = F.when(F.col("shares").isNotNull(), F.coalesce(F.get("shares", lag), F.lit(1.0)))
+    return (masked_series_of(spark, data_dir).join(shares, on=S.SERIES_KEYS, how="left")
+            .select(*S.SERIES_COLUMNS, share.alias("reported_share"))
+            .withColumn("adjusted", F.try_divide("confirm", "reported_share")))
+
+
+TRUNCATION_ADJUSTED_SERIES_SQL = "WITH " + SERIES_CTE_SQL.strip() + f""",
+z AS (SELECT * FROM ({LATEST_TRUNCATION_ESTIMATE_SQL.strip()}) WHERE {_PMF_STATUS_SQL.strip()} = 'valid'),
+s AS (
+  SELECT m.*, CASE WHEN z.value IS NOT NULL THEN list_sum(z.value[1:(m.report_date - m.reference_date)]) END AS reported_share
+  FROM masked m LEFT JOIN z USING (report_date, geo_value, disease)
+)
+SELECT report_date, reference_date, geo_value, disease, confirm, reported_share,
+       CASE WHEN reported_share <> 0 THEN confirm / reported_share END AS adjusted
+FROM s"""

@@ -256,6 +256,24 @@ SELECT report_date, facility,
 FROM facility_visits GROUP BY report_date, facility"""
 
 
+def facility_activity_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of active facilities per vintage, stored geography and disease, which falls
+    before the series itself thins."""
+    return S.activity_by_disease(_visits(spark, data_dir))
+
+
+FACILITY_ACTIVITY_BY_DISEASE_SQL = """
+WITH f AS (
+  SELECT report_date, geo_value, CASE disease WHEN 'COVID-19/Omicron' THEN 'COVID-19' ELSE disease END AS disease, facility,
+         count(DISTINCT reference_date) FILTER (WHERE metric = 'count_ed_visits' AND value IS NOT NULL
+               AND reference_date BETWEEN report_date - 56 AND report_date - 1) AS days
+  FROM facility_visits WHERE disease IN ('COVID-19/Omicron', 'Influenza', 'RSV') GROUP BY ALL
+)
+SELECT report_date, geo_value, disease, count(*) AS n_facilities, count(*) FILTER (WHERE days >= 53) AS n_active,
+       n_active / n_facilities AS active_share
+FROM f GROUP BY ALL"""
+
+
 def active_facility_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """State and national series from facilities active on >= 94% of window days."""
     visits = _visits(spark, data_dir)

@@ -24,6 +24,7 @@ DATE_KEYS = ["min_reference_date", "max_reference_date", "report_date", "product
 INTEGER_KEYS = ["seed", "horizon"]
 
 DEFAULT_QUANTILE_WIDTHS = [0.5, 0.95]
+DEFAULT_ACTIVE_SHARE = 0.94
 _NUMERIC_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 INTAKE_COLUMNS = ["config_path", "job_id", "task_id", "disease", "geo_value", "geo_type", "report_date",
@@ -135,7 +136,8 @@ def quarantine(configs: DataFrame) -> DataFrame:
 
 def typed_tasks(checked: DataFrame, with_extras: bool = False) -> DataFrame:
     """Read the task fields from the parsed body ``_v`` by key, in one projection;
-    ``with_extras`` adds priors, the data path and the parameter paths."""
+    ``with_extras`` adds the share of days that facilities must report, priors, the data path
+    and the parameter paths."""
     disease = _typed("$.disease", "string")
     thresholds = _typed("$.low_case_count_thresholds", "map<string,int>")
     as_of = F.try_to_date(F.substring(_typed("$.parameters.as_of_date", "string"), 1, 10), "yyyy-MM-dd")
@@ -168,7 +170,9 @@ def typed_tasks(checked: DataFrame, with_extras: bool = False) -> DataFrame:
 
 
 def _extras() -> list[Column]:
-    return [_typed("$.priors.rt.mean", "double").alias("rt_prior_mean"),
+    share = _number("$.facility_active_proportion", "double")
+    return [F.coalesce(F.when(share.between(0, 1), share), F.lit(DEFAULT_ACTIVE_SHARE)).alias("facility_active_proportion"),
+            _typed("$.priors.rt.mean", "double").alias("rt_prior_mean"),
             _typed("$.priors.rt.sd", "double").alias("rt_prior_sd"),
             _typed("$.priors.gp.alpha_sd", "double").alias("gp_alpha_sd"),
             _typed("$.data.path", "string").alias("data_path"),

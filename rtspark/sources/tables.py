@@ -20,6 +20,13 @@ FIT_OBSERVATIONS = ["job_id", "task_id", "reference_date", "confirm"]
 SAMPLER_TRACE = ["job_id", "task_id", "_chain", "_iteration", "accept_stat", "divergent", "treedepth",
                  "stepsize", "n_leapfrog", "energy"]
 
+RERUN_CONFIGS = ["config_path", "body"]
+EXCLUSION_FILES = ["path", "content"]
+JOB_REQUESTS = ["request_id", "job_id", "state", "disease", "report_date", "task_exclusions",
+                "facility_active_proportion"]
+ARCHIVED_FITS = ["job_id", "task_id", "report_date", "production_date", "geo_value", "disease",
+                 "low_case_count_threshold", "first_date", "confirm"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -68,3 +75,23 @@ def fit_observations(spark, data_dir):
 
 def sampler_trace(spark, data_dir):
     return read_table(spark, data_dir, "sampler_trace", SAMPLER_TRACE)
+
+
+def rerun_configs(spark, data_dir):
+    return read_table(spark, data_dir, "rerun_configs", RERUN_CONFIGS)
+
+
+def exclusion_files(spark, data_dir):
+    return read_table(spark, data_dir, "exclusion_files", EXCLUSION_FILES)
+
+
+def job_requests(spark, data_dir):
+    return read_table(spark, data_dir, "job_requests", JOB_REQUESTS)
+
+
+def archived_fits(spark, data_dir):
+    return read_table(spark, data_dir, "archived_fits", ARCHIVED_FITS)
+
+
+def archived_draws(spark, data_dir):
+    return read_table(spark, data_dir, "archived_draws", POSTERIOR_DRAWS)
