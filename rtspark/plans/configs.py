@@ -79,7 +79,7 @@ def task_preflight_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ready or failed per valid task: missing data, gaps or unusable distributions."""
     tasks = valid_tasks(spark, data_dir)
     attached = TC.attach_parameters(tasks, tables.delay_parameters(spark, data_dir))
-    return TC.preflight(tasks, attached, tables.facility_visits(spark, data_dir))
+    return TC.preflight(tasks, attached, TC.observed_days(tables.facility_visits(spark, data_dir), tasks))
 
 
 def configure_jobs(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
