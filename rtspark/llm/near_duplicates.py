@@ -12,7 +12,9 @@ among those it shares halves with; in a group of edited copies that is the text
 large groups come together here at the cost of one row for each half. Only halves that
 still join different groups are then paired to table keys. In each table bucket, members are
 compared with a hub of another group, and with another one in each further pass, until a
-pass finds no link.
+pass finds no link. Hubs bring large groups together, but two texts in a crowd of near misses
+may never meet. So all classes whose buckets still hold several groups are at last joined
+exactly, on the rarest shingles of their sets.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ LEAST_SHARED_HALVES = 4
 # Texts to read again are marked in a bitmap of this many places, so that what the tasks are
 # sent stays at 8 MB. Texts that share a place by chance are read for nothing.
 MARKS = 1 << 26
+# Sizes of sets are dealt to bands about 3% wide, so that a text only looks for partners of one size at a time.
+BANDS = 32
+# A shingle that more classes hold is looked up in several parts, by different tasks.
+PART_MEMBERS = 1_000
 
 
 def _multipliers() -> np.ndarray:
@@ -96,17 +102,26 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: in
     near = written(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                    .where(shared >= LEAST_SHARED_HALVES).select("a", "b", "n_a", "n_b"), "candidates")
+    sets = _shingle_sets(near.select(F.col("a").alias("id")).union(near.select("b")), texts, width)
+    return _similar(near, sets, percent)
+
+
+def _shingle_sets(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``(id, shingles)`` of the wanted ids, and of a few others."""
     place = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("place")
-    wanted = near.select(F.col("a").alias("id")).union(near.select("b"))
     bits = (wanted.select(place).groupBy(F.shiftright("place", 6).alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
     marks = np.zeros(MARKS // 64, np.int64)
     marks[bits["word"]] = bits["bits"]
     sets = written(texts.where("id is not null").select("id", "text", place)
                    .mapInArrow(partial(_sets, width=width, marks=marks), "id long, shingles array<long>"), "shingles")
-    sets = sets.dropDuplicates(["id"])
+    return sets.dropDuplicates(["id"])
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b), with sizes n_a and n_b, whose shingle sets are similar enough."""
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
             .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
@@ -127,8 +142,8 @@ def _closest_hubs(halves: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.max_by("hub", closeness).alias("hub")).select(*_pair("id", "hub")).distinct())
 
 
-def _table_hubs(halves: DataFrame, components: DataFrame, step: int, percent: int) -> DataFrame:
-    """Members of each table bucket that holds several groups, with a hub of another group."""
+def _table_keys(halves: DataFrame, components: DataFrame) -> DataFrame:
+    """Table keys of each class, from halves that still join different groups."""
     grouped = (halves.join(components.withColumnRenamed("node", "id"), "id", "left")
                .select("id", "n_shingles", "half", F.coalesce("component", "id").alias("component")))
     open_halves = (grouped.groupBy("half").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -138,7 +153,11 @@ def _table_hubs(halves: DataFrame, components: DataFrame, step: int, percent: in
             .select("id", "n_shingles", "component", side(1).alias("right"), F.explode(side(0)).alias("left"))
             .select("id", "n_shingles", "component", "left", F.explode("right").alias("right"))
             .select("id", "n_shingles", "component", F.xxhash64("left", "right").alias("key")))
-    keys = written(keys, "keys")
+    return written(keys, "keys")
+
+
+def _table_hubs(keys: DataFrame, step: int, percent: int) -> DataFrame:
+    """Members of each table bucket that holds several groups, with a hub of another group."""
     preference = F.xxhash64("id", "key", F.lit(step))
     hubs = (keys.groupBy("key")
             .agg(F.max_by("id", preference).alias("hub"), F.max_by("component", preference).alias("hub_component"),
@@ -150,6 +169,53 @@ def _table_hubs(halves: DataFrame, components: DataFrame, step: int, percent: in
             .select(*_pair("id", "hub")).distinct())
 
 
+def _exact_links(keys: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All similar pairs of different groups among the classes that share a bucket with another group.
+
+    Sets of n and m shingles are similar if they share at least s = percent (n + m) / (100 + percent).
+    With all shingles in one order, they then share one among the first n - s + 1 of the one and
+    m - s + 1 of the other. The order is from rare to common, so a passage that a crowd has in
+    common only leads to a pair if it could make that pair similar by itself.
+    """
+    several = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_classes = written(keys.join(several, "key").select("id", "component").distinct(), "open-classes")
+    sets = written(_shingle_sets(open_classes.select("id"), texts, width).join(open_classes, "id")
+                   .select("id", "component", F.size("shingles").cast("long").alias("n"), "shingles"), "open-sets")
+
+    single = sets.select("id", "component", "n", F.explode("shingles").alias("shingle"))
+    members = single.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
+    least_size = F.expr(f"({percent} * n + 99) div 100")
+    first = lambda n, m: F.expr(f"{n} - ({percent} * ({n} + {m}) + {percent + 99}) div {percent + 100} + 1")
+    # Shingles of a single class come first and need no row.
+    ordered = (single.join(members, "shingle").groupBy("id", "component", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("shared"))
+               .withColumn("least_size", least_size)
+               .withColumn("alone", F.col("n") - F.size("shared"))
+               .withColumn("taken", F.greatest(first("n", "least_size") - F.col("alone"), F.lit(0)).cast("int"))
+               .select("id", "component", "n", "least_size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("taken"))))
+               .select("id", "component", "n", "least_size", (F.col("alone") + F.col("pos") + 1).alias("position"), "col.shingle",
+                       F.expr(f"col.members div {PART_MEMBERS}").alias("last_part")))
+    ordered = written(ordered, "rare-shingles")
+
+    # The larger set of a pair looks for the smaller one.
+    band = lambda size: F.floor(F.log(size) * BANDS)
+    smaller = (ordered.where(F.col("position") <= first("n", "n"))
+               .select("shingle", band(F.col("n")).alias("band"), F.pmod(F.xxhash64("id"), F.col("last_part") + 1).alias("part"),
+                       F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"),
+                       F.col("position").alias("position_b")))
+    larger = (ordered.withColumn("band", F.explode(F.sequence(band(F.col("least_size")), band(F.col("n")))))
+              .withColumn("band_size", F.greatest("least_size", F.floor(F.exp(F.col("band") / BANDS))))
+              .where(F.col("position") <= first("n", "band_size"))
+              .select("shingle", "band", F.explode(F.sequence(F.lit(0).cast("long"), "last_part")).alias("part"),
+                      F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"),
+                      F.col("position").alias("position_a"), "least_size"))
+    pairs = (larger.join(smaller, ["shingle", "band", "part"])
+             .where("component_a <> component_b and n_b >= least_size and (n_b < n_a or n_b = n_a and b < a)")
+             .where((F.col("position_a") <= first("n_a", "n_b")) & (F.col("position_b") <= first("n_b", "n_a")))
+             .select("a", "b", "n_a", "n_b").distinct())
+    return _similar(written(pairs, "candidates"), sets, percent)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -181,11 +247,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = written(_confirmed(_closest_hubs(halves), classes, texts, width, percent), "links")
     components, step, found = connected_components(links), 0, True
     while found:
-        more = written(_confirmed(_table_hubs(halves, components, step, percent), classes, texts, width, percent), "links")
+        keys = _table_keys(halves, components)
+        more = written(_confirmed(_table_hubs(keys, step, percent), classes, texts, width, percent), "links")
         found, step = not more.isEmpty(), step + 1
         if found:
             links = links.union(more)
             components = connected_components(links)
+    more = written(_exact_links(keys, texts, width, percent), "links")
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     grouped = (smallest.join(components.withColumnRenamed("node", "class"), "class", "left")
                .select(*same, F.coalesce("component", "class").alias("component")))

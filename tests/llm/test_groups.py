@@ -43,6 +43,15 @@ def test_near_duplicates_match_all_pairs(documents):
         assert got == _brute_force(rows, width)
 
 
+def test_near_duplicates_in_a_crowd_of_near_misses(documents):
+    # Made-up texts of 100 words, 86 of them in all texts (similarity 0.75); each of 60 pairs shares 3 more (0.802).
+    passage = [f"common{k}" for k in range(86)]
+    rows = [(i, " ".join([*passage, *[f"pair{i // 2}-{k}" if k < 3 and i < 120 else f"own{i}-{k}" for k in range(14)]]))
+            for i in range(3_000)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(rows), width=1).collect()}
+    assert got == {i: i - i % 2 if i < 120 else i for i in range(3_000)}
+
+
 def test_near_duplicates_of_odd_tables(documents):
     assert near_duplicates(documents([])).count() == 0
     rows = near_duplicates(documents([(2, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (1, "A b c d e f")])).collect()
