@@ -6,16 +6,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rtspark.llm.calibration import fit_logistic
 from rtspark.llm.tables import fold, written
-from rtspark.llm.words import PUNCTUATION, chunks, mix, word_hashes
+from rtspark.llm.words import PUNCTUATION, chunks, word_hashes
 from rtspark.session import ship_package
 
-# Words share 2^19 hashed places, which bounds the model at 2 MB whatever the vocabulary.
-PLACE_BITS = 19
+# Words with evidence are marked in a bitmap of this many places, so that what the tasks are sent
+# stays at 8 MB. Other words that share a place only cost a row; the join by word drops them.
+MARKS = 1 << 26
 DISCOUNT = 2.0
 # Most words differ a little between the classes by chance alone. Only what a word's
 # log-likelihood difference has beyond this many nats counts for a text.
@@ -23,62 +24,76 @@ MARGIN = 2.0
 LEAST_EVIDENCE = 1e-3
 
 
-def _places(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
-
-
 def _count(batches):
-    """For each word place: toxic and other documents with the word, and which of 64 classes
-    of words came before it. Texts without a class only add to the latter."""
-    size = 1 << PLACE_BITS
-    documents = np.zeros((2, size), np.int64)
-    before = np.zeros(size, np.uint64)
+    """Counts by word: toxic and other documents that hold it (without a previous word), and a row
+    for each word that came before it. Texts without a class only add to the latter."""
     for rows, data, offsets in chunks(batches, "text"):
         words, at = word_hashes(data, offsets, PUNCTUATION)
-        places = _places(words)
-        previous = np.concatenate(([np.uint64(0)], words[:-1])) if len(words) else words
+        if not len(words):
+            continue
+        distinct, place = np.unique(words, return_inverse=True)
+        # The start of a text counts as a word before all others.
+        previous = np.concatenate(([0], place[:-1] + 1))
         previous[at[:-1][at[:-1] < len(words)]] = 0
-        np.bitwise_or.at(before, places, np.uint64(1) << (mix(previous) & np.uint64(63)))
+        before, word = np.divmod(np.unique(previous * len(distinct) + place), len(distinct))
         toxic = rows.column("toxic").fill_null(-1).to_numpy()
-        in_text = np.unique(np.repeat(np.arange(len(rows)), np.diff(at)) * size + places)
-        for label in (0, 1):
-            documents[label] += np.bincount((in_text % size)[toxic[in_text // size] == label], minlength=size)
-    place = np.flatnonzero(before)
-    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(documents[1, place]), pa.array(documents[0, place]),
-                                      pa.array(before[place].view(np.int64))], ["place", "toxic", "other", "before"])
+        text, held = np.divmod(np.unique(np.repeat(np.arange(len(rows)), np.diff(at)) * len(distinct) + place), len(distinct))
+        documents = [np.bincount(held[toxic[text] == label], minlength=len(distinct)) for label in (0, 1)]
+        labelled = np.flatnonzero(documents[0] + documents[1])
+        none = np.zeros(len(word), np.int64)
+        hashes = np.concatenate(([np.uint64(0)], distinct)).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate((hashes[word + 1], hashes[labelled + 1]))),
+             pa.concat_arrays([pa.array(hashes[before]), pa.nulls(len(labelled), pa.int64())]),
+             pa.array(np.concatenate((none, documents[1][labelled]))), pa.array(np.concatenate((none, documents[0][labelled])))],
+            ["word", "previous", "toxic", "other"])
 
 
-def _evidence(counts) -> np.ndarray:
-    """Each word's log-likelihood difference beyond the margin.
+def _evidence(counts: DataFrame) -> DataFrame:
+    """``(word, weight)`` of the words whose log-likelihood difference goes beyond the margin.
 
     Both class models discount their counts and give the freed mass to one shared model, in
-    which a word weighs by the number of contexts it was seen in, not by how often.
+    which a word weighs by the number of words it was seen after, not by how often.
     """
-    size = 1 << PLACE_BITS
-    contexts = np.full(size, 0.1)
-    contexts[counts["place"]] += np.bitwise_count(counts["before"].to_numpy().view(np.uint64))
-    logs = []
-    for label in ("toxic", "other"):
-        n = np.zeros(size)
-        n[counts["place"]] = counts[label]
-        kept, total = np.maximum(n - DISCOUNT, 0), max(n.sum(), 1)
-        logs.append(np.log(kept / total + (1 - kept.sum() / total) * contexts / contexts.sum()))
-    return np.maximum(logs[0] - logs[1] - MARGIN, 0).astype(np.float32)
-
-
-def _weigh(batches, evidence: np.ndarray):
-    """Evidence of each text per word."""
+    kept = lambda label: F.greatest(F.col(label) - DISCOUNT, F.lit(0.0))
+    totals = counts.agg(F.sum("contexts").alias("contexts"),
+                        *[F.sum(label).alias(label) for label in ("toxic", "other")],
+                        *[F.sum(kept(label)).alias(f"kept_{label}") for label in ("toxic", "other")]).first()
+
+    def log_likelihood(label: str) -> Column:
+        total = max(totals[label] or 0, 1)
+        freed = 1 - (totals[f"kept_{label}"] or 0) / total
+        return F.log(kept(label) / total + freed * F.col("contexts") / max(totals["contexts"] or 0, 1))
+
+    return counts.select("word", (log_likelihood("toxic") - log_likelihood("other") - MARGIN).alias("weight")).where("weight > 0")
+
+
+def _marked(batches, marks: np.ndarray):
+    """Number of words of each text, and those of its words that are marked."""
     for rows, data, offsets in chunks(batches, "text"):
         words, at = word_hashes(data, offsets, PUNCTUATION)
-        sums = np.concatenate(([0.0], np.cumsum(evidence[_places(words)], dtype=np.float64)))
-        weight = (sums[at[1:]] - sums[at[:-1]]) / np.maximum(np.diff(at), 1)
-        yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(np.log(weight + LEAST_EVIDENCE))], ["key", "x"])
+        place = (words & np.uint64(MARKS - 1)).astype(np.int64)
+        hits = np.flatnonzero((marks[place >> 6] >> (place & 63)) & 1)
+        yield pa.RecordBatch.from_arrays(
+            [rows.column("key"), pa.array(np.diff(at)),
+             pa.ListArray.from_arrays(pa.array(np.searchsorted(hits, at).astype(np.int32)), pa.array(words[hits].view(np.int64)))],
+            ["key", "n_words", "words"])
 
 
-def _log_evidence(rows: DataFrame, evidence: np.ndarray) -> DataFrame:
+def _log_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
     """``(key, x)`` for every ``(key, text)``: the logarithm of the text's evidence per word."""
+    place = F.col("word").bitwiseAND(F.lit(MARKS - 1))
+    bits = (evidence.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     key_type = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(partial(_weigh, evidence=evidence), f"key {key_type}, x double")
+    texts = written(rows.mapInArrow(partial(_marked, marks=marks), f"key {key_type}, n_words long, words array<long>")
+                    .withColumn("row", F.monotonically_increasing_id()), "marked-words")
+    sums = (texts.select("row", F.explode("words").alias("word")).join(evidence, "word")
+            .groupBy("row").agg(F.sum("weight").alias("weight")))
+    per_word = F.coalesce("weight", F.lit(0.0)) / F.greatest("n_words", F.lit(1))
+    return texts.join(sums, "row", "left").select("key", F.log(per_word + LEAST_EVIDENCE).alias("x"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,10 +112,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
              .where("toxic is not null").dropDuplicates(["key"]))
     # Merged at every size: labels grow with the documents.
     counts = (rows.join(known.where(~calibrates).hint("merge"), "key", "left").select("text", "toxic")
-              .mapInArrow(_count, "place long, toxic long, other long, before long")
-              .groupBy("place").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
-                                    F.bit_or("before").alias("before")).toPandas())
-    weighed = written(_log_evidence(rows, _evidence(counts)), "evidence")
+              .mapInArrow(_count, "word long, previous long, toxic long, other long")
+              .groupBy("word", "previous").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
+                                   F.count("previous").alias("contexts")))
+    evidence = written(_evidence(written(counts, "word-counts")), "word-evidence")
+    weighed = written(_log_evidence(rows, evidence), "evidence")
     seen = (weighed.join(known.where(calibrates), "key").groupBy(F.round("x", 2).alias("x"))
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas())
     intercept, slope = fit_logistic(seen["x"].to_numpy(float)[:, None], seen["toxic"].to_numpy(float),

@@ -10,6 +10,7 @@ from rtspark.llm.language import code_lengths, document_languages, identify_lang
 from rtspark.llm.quality import document_quality, marginals, score_quality
 from rtspark.llm.token_counts import TokenTree, count_tokens, edit, leaves, recount_edited
 from rtspark.llm.toxicity import document_toxicity, score_toxicity
+from rtspark.llm.words import PUNCTUATION, word_hashes
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,17 @@ def test_held_out_accuracy(spark, larger_dir):
     assert _accuracy(spark, document_languages(spark, larger_dir), docs, "lang", "lang_pred") > 0.98
 
 
+def test_words_with_similar_hashes_keep_their_own_evidence(spark, documents):
+    names = "".join(f"w{k:04} " for k in range(8_000)).encode()
+    hashes, _ = word_hashes(np.frombuffer(names, np.uint8), np.array([0, len(names)]), PUNCTUATION)
+    order = np.argsort(hashes)
+    k = np.flatnonzero(np.diff(hashes[order] >> np.uint64(45)) == 0)[0]  # the first 19 bits agree
+    clean, toxic = (f"w{order[j]:04}" for j in (k, k + 1))
+    rows = [(i, f"{clean if i % 4 else toxic} n{i % 7}") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    assert all((r.score > 0.5) == (r.doc_id % 4 == 0) for r in score_toxicity(documents(rows), labels).collect())
+
+
 def test_scores_of_odd_tables(spark, documents):
     rows = [(1, None), (2, ""), (2, ""), (None, "a b"), (3, "!!! 12"), (4, "word " * 100_000)]
     for score, column in ((score_toxicity, "toxic"), (score_quality, "quality")):
