@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rtspark.functions.columns import DISEASES, array_sum
+from rtspark.functions.columns import DISEASES, WINDOW_DAYS, array_sum, window_end, window_start
 from rtspark.functions.pmf import gamma_pmf
+from rtspark.operators import infections as INF
 from rtspark.operators import parameters as PM
 from rtspark.operators import series as S
 from rtspark.plans.surveillance import SERIES_CTE_SQL, masked_series_of
@@ -192,3 +193,19 @@ s AS (
 SELECT report_date, reference_date, geo_value, disease, confirm, reported_share,
        CASE WHEN reported_share <> 0 THEN confirm / reported_share END AS adjusted
 FROM s"""
+
+
+def infection_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When people were infected: every series' visits traced back through the reporting delay.
+
+    Visits that are still coming in are scaled up first. Series without one valid delay get no rows.
+    """
+    adjusted = truncation_adjusted_series(spark, data_dir)
+    day = F.struct("reference_date", F.coalesce("adjusted", "confirm").alias("count"))
+    series = adjusted.groupBy(*S.SERIES_KEYS).agg(F.map_from_entries(F.collect_list(day)).alias("seen"))
+    requests = series.select(F.col("report_date").alias("as_of_date"), "disease", F.lit(PM.DELAY).alias("parameter")).distinct()
+    delays = PM.with_pmf_status(PM.versions_in_force(requests, tables.delay_parameters(spark, data_dir), [PM.DELAY]))
+    valid = delays.filter("pmf_status = 'valid'").select(F.col("as_of_date").alias("report_date"), "disease", F.col("value").alias("delay"))
+    calendar = F.sequence(window_start(F.col("report_date"), WINDOW_DAYS), window_end(F.col("report_date")))
+    counts = F.transform(calendar, lambda d: F.try_element_at("seen", d)).alias("counts")
+    return INF.infection_curves(series.select(*S.SERIES_KEYS, counts).join(valid, on=["report_date", "disease"]))
