@@ -90,17 +90,35 @@ def _label(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels.select("task_id", "geo_value", "model", "disease"), on="task_id", how="left")
 
 
+def _dates_by_time(dates: DataFrame) -> DataFrame:
+    """One map from model time to date for each task and variable."""
+    once = dates.groupBy(*TASK, "_variable", "time").agg(F.min("reference_date").alias("reference_date"))
+    return once.groupBy(*TASK, "_variable").agg(F.map_from_entries(F.collect_list(F.struct("time", "reference_date"))).alias("_dates"))
+
+
 def samples(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame,
-            keep_raw_name: bool = False) -> DataFrame:
-    """Publishable samples: dated, renamed draws plus observation rows."""
+            keep_raw_name: bool = False, by_task: bool = False) -> DataFrame:
+    """Publishable samples: dated, renamed draws plus observation rows.
+
+    Dates and labels are joined to whole draws, which are many times fewer than the result's rows;
+    with ``by_task``, a task's draws also meet in one partition before they are exploded.
+    """
     dates = date_map(fit_dates)
-    long = long_draws(draws).join(dates, on=TASK + ["_variable", "time"], how="left")
-    obs = observation_rows(observations, dates)
-    rows = long.unionByName(obs, allowMissingColumns=True)
-    rows = rows.withColumn("_raw_variable", F.col("_variable")).withColumn("_variable", standard_name(F.col("_variable")))
-    out = _label(rows, labels)
+    day = lambda value, i: F.struct((i + 1).cast("int").alias("time"), value.alias("value"),
+                                    F.try_element_at("_dates", (i + 1).cast("int")).alias("reference_date"))
+    numbered = (draws.select(*DRAW).distinct()
+                .withColumn("_draw", F.dense_rank().over(Window.partitionBy(*TASK).orderBy("_chain", "_iteration")).cast("int")))
+    whole = (draws.filter(F.col("_variable").isin(PUBLISHED)).join(numbered, on=DRAW)
+             .join(_dates_by_time(dates), on=TASK + ["_variable"], how="left")
+             .select(*DRAW, "_draw", "_variable", F.transform("value", day).alias("_days")))
+    seen = (observation_rows(observations, dates).groupBy(*TASK, "_variable")
+            .agg(F.collect_list(F.struct("time", "value", "reference_date")).alias("_days")))
+    rows = _label(whole.unionByName(seen, allowMissingColumns=True), labels)
+    if by_task:
+        rows = rows.repartition(*TASK)
+    out = rows.select("*", F.inline("_days")).withColumn("_raw_variable", F.col("_variable"))
     cols = SAMPLE_COLUMNS + (["_raw_variable"] if keep_raw_name else [])
-    return out.select(*cols)
+    return out.withColumn("_variable", standard_name(F.col("_variable"))).select(*cols)
 
 
 def quantile_summaries(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame,
@@ -112,10 +130,10 @@ def quantile_summaries(draws: DataFrame, fit_dates: DataFrame, observations: Dat
     ``percentile_approx`` over the union of the configured probabilities.
     """
     widths = F.coalesce(F.col("quantile_width"), F.array(F.lit(0.5), F.lit(0.95)))
-    long = long_draws(draws).withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     keys = TASK + ["_variable", "time"]
-    labelled = long.join(labels.select("task_id", "quantile_width"), on="task_id", how="left")
     if approximate:
+        long = long_draws(draws).withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+        labelled = long.join(labels.select("task_id", "quantile_width"), on="task_id", how="left")
         probs = _probabilities(labels)
         grouped = (labelled.groupBy(*keys).agg(
             F.percentile_approx("value", F.array(*[F.lit(p) for p in probs]), accuracy).alias("_q"),
@@ -129,8 +147,13 @@ def quantile_summaries(draws: DataFrame, fit_dates: DataFrame, observations: Dat
                                  at((1 - F.col("_width")) / 2).alias("_lower"),
                                  at((1 + F.col("_width")) / 2).alias("_upper"))
     else:
-        grouped = (labelled.groupBy(*keys).agg(
-            F.sort_array(F.collect_list("value")).alias("_sorted"), F.first(widths).alias("_widths")))
+        # A task's draws of one variable meet as whole arrays; their values are sorted day by day.
+        together = (draws.filter(F.col("_variable").isin(PUBLISHED)).groupBy(*TASK, "_variable")
+                    .agg(F.collect_list("value").alias("_draws"), F.max(F.size("value")).alias("_days")).filter("_days > 0")
+                    .join(labels.select("task_id", "quantile_width"), on="task_id", how="left"))
+        of_day = lambda i: F.filter(F.transform("_draws", lambda draw: F.get(draw, i - 1)), lambda x: x.isNotNull() & ~F.isnan(x))
+        sorted_days = F.transform(F.sequence(F.lit(1), "_days"), lambda i: F.struct(i.alias("time"), F.sort_array(of_day(i)).alias("_sorted")))
+        grouped = together.select(*TASK, "_variable", widths.alias("_widths"), F.inline(sorted_days))
         n = F.size("_sorted")
         per_width = grouped.select(*keys, F.explode("_widths").alias("_width"), "_sorted")
         stats = per_width.select(
