@@ -96,29 +96,42 @@ def _dates_by_time(dates: DataFrame) -> DataFrame:
     return once.groupBy(*TASK, "_variable").agg(F.map_from_entries(F.collect_list(F.struct("time", "reference_date"))).alias("_dates"))
 
 
-def samples(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame,
-            keep_raw_name: bool = False, by_task: bool = False) -> DataFrame:
-    """Publishable samples: dated, renamed draws plus observation rows.
+def samples(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame) -> DataFrame:
+    """Publishable samples: dated, renamed draws plus observation rows."""
+    return long_samples(sample_days(draws, fit_dates, observations, labels))
 
-    Dates and labels are joined to whole draws, which are many times fewer than the result's rows;
-    with ``by_task``, a task's draws also meet in one partition before they are exploded.
+
+def sample_days(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame) -> DataFrame:
+    """The samples as one row per task, variable and day, with its draws in the array ``_points``.
+
+    Dates, labels and the order of the published table are settled on these rows, which are as many
+    times fewer than the samples as a task has draws. ``_raw_variable`` is the name before renaming.
     """
     dates = date_map(fit_dates)
-    day = lambda value, i: F.struct((i + 1).cast("int").alias("time"), value.alias("value"),
-                                    F.try_element_at("_dates", (i + 1).cast("int")).alias("reference_date"))
     numbered = (draws.select(*DRAW).distinct()
                 .withColumn("_draw", F.dense_rank().over(Window.partitionBy(*TASK).orderBy("_chain", "_iteration")).cast("int")))
-    whole = (draws.filter(F.col("_variable").isin(PUBLISHED)).join(numbered, on=DRAW)
-             .join(_dates_by_time(dates), on=TASK + ["_variable"], how="left")
-             .select(*DRAW, "_draw", "_variable", F.transform("value", day).alias("_days")))
-    seen = (observation_rows(observations, dates).groupBy(*TASK, "_variable")
-            .agg(F.collect_list(F.struct("time", "value", "reference_date")).alias("_days")))
-    rows = _label(whole.unionByName(seen, allowMissingColumns=True), labels)
-    if by_task:
-        rows = rows.repartition(*TASK)
-    out = rows.select("*", F.inline("_days")).withColumn("_raw_variable", F.col("_variable"))
-    cols = SAMPLE_COLUMNS + (["_raw_variable"] if keep_raw_name else [])
-    return out.withColumn("_variable", standard_name(F.col("_variable"))).select(*cols)
+    together = (draws.filter(F.col("_variable").isin(PUBLISHED)).join(numbered, on=DRAW).groupBy(*TASK, "_variable")
+                .agg(F.collect_list(F.struct("_chain", "_iteration", "_draw", "value")).alias("_draws"),
+                     F.max(F.size("value")).alias("_days"))
+                .filter("_days > 0").join(_dates_by_time(dates), on=TASK + ["_variable"], how="left"))
+
+    def day(i):
+        covering = F.filter("_draws", lambda draw: F.size(draw["value"]) >= i)
+        points = F.transform(covering, lambda draw: F.struct(draw["_chain"].alias("_chain"), draw["_iteration"].alias("_iteration"),
+                                                             draw["_draw"].alias("_draw"), F.get(draw["value"], i - 1).alias("value")))
+        return F.struct(i.alias("time"), F.try_element_at("_dates", i).alias("reference_date"), points.alias("_points"))
+    days = together.select(*TASK, "_variable", F.inline(F.transform(F.sequence(F.lit(1), "_days"), day)))
+    none = F.lit(None).cast("int")
+    seen = observation_rows(observations, dates).select(
+        *TASK, "_variable", "time", "reference_date",
+        F.array(F.struct(none.alias("_chain"), none.alias("_iteration"), none.alias("_draw"), "value")).alias("_points"))
+    rows = days.unionByName(seen).withColumn("_raw_variable", F.col("_variable"))
+    return _label(rows.withColumn("_variable", standard_name(F.col("_variable"))), labels)
+
+
+def long_samples(days: DataFrame) -> DataFrame:
+    """One row per draw and day, in the order of ``days``."""
+    return days.select("*", F.inline("_points")).select(*SAMPLE_COLUMNS)
 
 
 def quantile_summaries(draws: DataFrame, fit_dates: DataFrame, observations: DataFrame, labels: DataFrame,

@@ -329,7 +329,7 @@ def publish(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
     observations = tables.fit_observations(spark, data_dir)
     trace = tables.sampler_trace(spark, data_dir)
     labels = labels_of(spark, data_dir)
-    samples = O.samples(draws, fit_dates, observations, labels, keep_raw_name=True, by_task=True)
+    samples = O.sample_days(draws, fit_dates, observations, labels)
     summaries = O.quantile_summaries(draws, fit_dates, observations, labels, keep_raw_name=True)
     diagnostics = D.task_diagnostics(trace, draws, observations, labels)
     return publish_outputs(spark, output_root, draws, samples, summaries, diagnostics,
@@ -363,7 +363,7 @@ def rebuild_outputs(spark: SparkSession, data_dir: str, fit_root: str, output_ro
     ids = draws.select("task_id").union(observations.select("task_id")).distinct()
     labels = ids.join(labels_of(spark, data_dir), on="task_id", how="left").withColumn("quantile_width", F.array(*map(F.lit, widths)))
     summaries = O.quantile_summaries(draws, dates, observations, labels, keep_raw_name=True)
-    publish_outputs(spark, output_root, draws, O.samples(draws, dates, observations, labels, keep_raw_name=True, by_task=True), summaries,
+    publish_outputs(spark, output_root, draws, O.sample_days(draws, dates, observations, labels), summaries,
                     D.task_diagnostics(trace, draws, observations, labels))
     return read_task_partitioned(spark, f"{output_root}/summaries", summaries.schema).select(O.SUMMARY_COLUMNS)
 

@@ -6,8 +6,11 @@ location of its own. Column lists keep the Parquet scan pruned (``ReadSchema``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from rtspark.errors import RtError
+
 FACILITY_VISITS = ["facility", "report_date", "reference_date", "geo_value", "disease", "metric", "value"]
 POINT_EXCLUSIONS = ["reference_date", "report_date", "state", "disease"]
 DELAY_PARAMETERS = ["parameter", "disease", "geo_value", "start_date", "end_date", "reference_date", "value"]
@@ -33,7 +36,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, name))
+    """One table of the folder; a missing one is the error ``file_not_found``."""
+    path = table_path(data_dir, name)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise RtError("file_not_found", path) from err
     return df.select(*columns) if columns else df
 
 

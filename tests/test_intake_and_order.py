@@ -3,8 +3,12 @@
 import glob
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from rtspark.errors import RtError
 from rtspark.functions.pmf import discretised_gamma
+from rtspark.sources import tables
 from rtspark.sources.configs import validation_issues
 from rtspark.sources.fit_tables import write_task_partitioned
 
@@ -30,3 +34,21 @@ def test_rows_of_every_task_are_written_in_order(spark, tmp_path):
 def test_long_tails_have_no_negative_mass():
     mass = discretised_gamma(2.0, 1.0, 60)
     assert min(mass) >= 0 and abs(sum(mass) - 1) < 1e-12
+
+
+def test_exploded_rows_are_written_in_order(spark, tmp_path):
+    days = (spark.range(40 * 30).select(F.lit("j").alias("job_id"), F.concat(F.lit("task"), F.col("id") % 40).alias("task_id"),
+                                        ((F.floor(F.col("id") / 40) * 7) % 30).alias("time")))
+    write_task_partitioned(days, str(tmp_path), ["time"], partitions=3, explode=lambda rows: rows.select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(500))).alias("draw")))
+    files = glob.glob(f"{tmp_path}/job_id=j/*/*.parquet")
+    assert len(files) == 40
+    for file in files:
+        found = pq.ParquetFile(file).read().to_pydict()
+        assert list(zip(found["time"], found["draw"], strict=True)) == [(t, d) for t in sorted(set(found["time"])) for d in range(1, 501)]
+
+
+def test_a_missing_table_is_a_coded_error(spark, tmp_path):
+    with pytest.raises(RtError) as error:
+        tables.facility_visits(spark, str(tmp_path))
+    assert error.value.code == "file_not_found" and "facility_visits" in str(error.value)

@@ -5,6 +5,7 @@ import pandas as pd
 
 from rtspark.functions.pmf import discretised_gamma
 from rtspark.operators import fit as FIT
+from rtspark.operators.infections import trace_back
 
 
 def _row(growth=0.03, masked=(10,), **changes):
@@ -17,40 +18,84 @@ def _row(growth=0.03, masked=(10,), **changes):
     y[list(masked)] = np.nan
     rt = 1 / sum(gi[s] * math.exp(-growth * s) for s in range(len(gi)))
     row = {"job_id": "j", "task_id": "t", "_chain": 1, "y": list(y), "gi": list(gi), "delay": list(delay), "trunc": [1.0],
-           "rt_mean": 1.0, "rt_sd": 0.2, "seed": 7, "disease": "test", "geo_value": "XX", "report_date": "2025-03-04",
+           "rt_mean": 1.0, "rt_sd": 0.2, "alpha_sd": 0.02, "seed": 7, "disease": "test", "geo_value": "XX", "report_date": "2025-03-04",
            "chains": 1, "iter_warmup": 150, "iter_sampling": 200, "horizon": 7}
     return row | changes, rt
 
 
-def _last_rt(records):
-    return np.array([r["value"][55] for r in records if r["_variable"] == "R"])
+def _draws(row, variable):
+    found = FIT.fit_one_chain(row)
+    return np.stack(found.loc[found["_variable"] == variable, "value"])
 
 
 def test_known_rt_is_recovered_and_seeded():
     for growth in (0.03, -0.02):
         row, rt = _row(growth)
-        records = FIT.fit_one_chain(row)
-        assert abs(np.median(_last_rt(records)) - rt) < 0.05
-        assert FIT.fit_one_chain(row) == records
-    lengths = {r["_variable"]: len(r["value"]) for r in records if r["kind"] == "draw"}
-    assert lengths["infections"] == 14 + 56 + 7 and lengths["R"] == lengths["r"] == 63 and lengths["obs_reports"] == 56
+        assert abs(np.median(_draws(row, "R")[:, 55]) - rt) < 0.05
+        assert (_draws(row, "R") == _draws(row, "R")).all()
+    lengths = {v: _draws(row, v).shape for v in ("infections", "R", "r", "obs_reports", "day_of_week_eff", "dispersion")}
+    assert lengths == {"infections": (200, 14 + 56 + 7), "R": (200, 63), "r": (200, 63), "obs_reports": (200, 56),
+                       "day_of_week_eff": (200, 7), "dispersion": (200, 1)}
+
+
+def test_a_wider_prior_lets_rt_vary_more():
+    row, _ = _row(growth=0.0)
+    row["y"] = list(np.array(row["y"]) * np.exp(0.5 * np.sin(np.arange(56) / 6)))
+    path = lambda sd: np.median(_draws(row | {"alpha_sd": sd}, "R"), axis=0)
+    assert np.std(path(0.001)) < 0.5 * np.std(path(0.05))
 
 
 def test_forecast_stays_near_a_flat_series():
     row, _ = _row(growth=0.0, masked=range(20, 25))
-    future = np.array([r["value"][-7:] for r in FIT.fit_one_chain(row) if r["_variable"] == "imputed_reports"])
-    assert 150 < np.median(future) < 250
+    assert 150 < np.median(_draws(row, "imputed_reports")[:, -7:]) < 250
+
+
+def test_forecast_keeps_the_weekly_pattern():
+    row, _ = _row(growth=0.0, masked=())
+    weekly = np.array([1.2, 1.2, 1.1, 1.1, 1.0, 0.7, 0.7])
+    row["y"] = list(np.round(np.array(row["y"]) * np.tile(weekly, 8)))
+    future = np.median(_draws(row, "reports")[:, -7:], axis=0)  # the window has whole weeks
+    assert np.abs(future / future.mean() - weekly).max() < 0.1
+
+
+def test_intervals_cover_overdispersed_counts():
+    row, _ = _row(growth=0.0, masked=())
+    r, inside = np.random.default_rng(5), []
+    for _ in range(12):
+        row["y"] = list(r.poisson(200 * r.gamma(8, 1 / 8, 56)).astype(float))
+        predicted = _draws(row, "imputed_reports")[:, 56:]
+        new = r.poisson(200 * r.gamma(8, 1 / 8, 7))
+        low, high = np.quantile(predicted, [0.025, 0.975], axis=0)
+        inside += list((low <= new) & (new <= high))
+        assert 3 < np.median(_draws(row, "dispersion")) < 25
+    assert np.mean(inside) > 0.88
 
 
 def test_truncated_last_days_are_scaled_up():
     row, rt = _row(growth=0.0, masked=(), trunc=[0.5, 0.3, 0.2])
     row["y"][-1] *= 0.5
     row["y"][-2] *= 0.8
-    assert abs(np.median(_last_rt(FIT.fit_one_chain(row))) - rt) < 0.05
+    assert abs(np.median(_draws(row, "R")[:, 55]) - rt) < 0.05
 
 
 def test_a_failing_task_is_an_issue_with_its_whole_message():
-    bad = pd.DataFrame([_row(iter_warmup=-25)[0], _row(y=[float("nan")] * 5)[0]])
+    bad = pd.DataFrame([_row(iter_warmup=-25)[0], _row(y=[float("nan"), 0.0] * 5)[0]])
     out = pd.concat(list(FIT.fit_partition(iter([bad]))))
     assert list(out["kind"]) == ["issue"] * 2 and set(out["code"]) == {"failing_fit"}
     assert "iter_warmup=-25" in out["message"].iloc[0]
+
+
+def test_a_peak_of_infections_comes_back_on_its_day():
+    delay = np.array([0.1, 0.2, 0.3, 0.2, 0.1, 0.1])
+    infections = 10 + 200 * np.exp(-((np.arange(70) - 40) ** 2) / 18)
+    counts = np.convolve(infections, delay)[14:70]
+    counts[[5, 30]] = np.nan
+    found, expected = trace_back(counts, delay, rounds=200)
+    truth = infections[14:]
+    assert abs(int(found.argmax()) - int(truth.argmax())) <= 1
+    assert abs((found > found.max() / 2).sum() - (truth > truth.max() / 2).sum()) <= 1
+    assert np.nanmax(np.abs(expected / counts - 1)) < 0.05
+    flat, _ = trace_back(np.full(20, 7.0), delay)
+    assert np.allclose(flat, 7)
+    nothing, _ = trace_back(np.full(4, np.nan), delay)
+    assert np.isnan(nothing).all()
