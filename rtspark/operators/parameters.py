@@ -97,6 +97,33 @@ def latest_truncation(requests: DataFrame, params: DataFrame, key_columns: list[
     return ranked.filter(F.col("_rank") == 1).drop("_rank", "start_date", "end_date")
 
 
+def truncation_from_vintages(series: DataFrame, lags: int = 14) -> DataFrame:
+    """Right truncation of each vintage's series, from how earlier vintages filled in.
+
+    Vintages from six to two weeks before the report date tell what share of a day's visits had been
+    reported ``lag`` days after it, compared with what the report date's own vintage has for that day.
+    Shares never fall with the lag, and all visits count as reported at the last one. Days that either
+    vintage lacks are left out; lags without days have the share of the lag before them.
+    """
+    keys = ["geo_value", "disease", "reference_date"]
+    known = series.filter("confirm is not null")
+    lag = F.datediff("report_date", "reference_date") - 1
+    early = known.filter(lag.between(0, lags - 1)).select(*keys, lag.alias("lag"), F.col("report_date").alias("vintage"),
+                                                          F.col("confirm").alias("early"))
+    pairs = known.join(early, on=keys).filter(F.datediff("report_date", "vintage").between(14, 42))
+    filled = F.when(F.sum("confirm") > 0, F.sum("early") / F.sum("confirm")).otherwise(0.0)
+    shares = pairs.groupBy("report_date", "geo_value", "disease", "lag").agg(filled.alias("share"), F.count("*").alias("n"))
+    found = shares.groupBy("report_date", "geo_value", "disease").agg(
+        F.sum("n").cast("int").alias("n_days"), F.map_from_entries(F.collect_list(F.struct("lag", "share"))).alias("shares"))
+    by_lag = F.transform(F.sequence(F.lit(0), F.lit(lags - 2)), lambda s: F.coalesce(F.try_element_at("shares", s), F.lit(0.0)))
+    so_far = F.transform(F.sequence(F.lit(1), F.lit(lags - 1)), lambda n: F.least(F.lit(1.0), F.greatest(
+        F.lit(0.0), F.array_max(F.slice("by_lag", F.lit(1), n)))))
+    reported = found.withColumn("by_lag", by_lag).withColumn("reported", F.concat(so_far, F.array(F.lit(1.0))))
+    before = F.concat(F.array(F.lit(0.0)), F.slice("reported", 1, lags - 1))
+    return reported.select("report_date", "geo_value", "disease", "n_days",
+                           F.zip_with("reported", before, lambda now, was: now - was).alias("value"))
+
+
 def overlap_audit(params: DataFrame) -> DataFrame:
     """Groups of versions whose in-force intervals overlap (NULL keys equal).
 

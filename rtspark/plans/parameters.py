@@ -13,7 +13,7 @@ from rtspark.operators import infections as INF
 from rtspark.operators import parameters as PM
 from rtspark.operators import series as S
 from rtspark.plans.surveillance import SERIES_CTE_SQL, masked_series_of
-from rtspark.session import ship_package
+from rtspark.session import scratch_path, ship_package
 from rtspark.sources import tables
 
 _PMF_STATUS_SQL = """
@@ -209,3 +209,34 @@ def infection_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = F.sequence(window_start(F.col("report_date"), WINDOW_DAYS), window_end(F.col("report_date")))
     counts = F.transform(calendar, lambda d: F.try_element_at("seen", d)).alias("counts")
     return INF.infection_curves(series.select(*S.SERIES_KEYS, counts).join(valid, on=["report_date", "disease"]))
+
+
+def truncation_from_vintages(spark: SparkSession, data_dir: str, versions: str | None = None) -> DataFrame:
+    """Each series' right truncation, estimated from how its counts filled in over earlier vintages.
+
+    The estimates are also written to ``versions``, a new folder, as rows of the parameter table that
+    are in force from their report date.
+    """
+    found = PM.truncation_from_vintages(S.daily_series(S.window_counts(tables.facility_visits(spark, data_dir))))
+    versions = versions or scratch_path(spark, "right-truncation")
+    found.select(F.lit(PM.RIGHT_TRUNCATION).alias("parameter"), "disease", "geo_value", F.col("report_date").alias("start_date"),
+                 F.lit(None).cast("date").alias("end_date"), F.col("report_date").alias("reference_date"), "value",
+                 "n_days").write.parquet(versions)
+    return spark.read.parquet(versions).select(F.col("start_date").alias("report_date"), "geo_value", "disease", "n_days", "value")
+
+
+TRUNCATION_FROM_VINTAGES_SQL = "WITH " + SERIES_CTE_SQL.strip() + """,
+pairs AS (
+  SELECT r.report_date, geo_value, disease, (v.report_date - 1 - reference_date)::INT AS lag, count(*) AS n,
+         CASE WHEN sum(r.confirm) > 0 THEN sum(v.confirm) / sum(r.confirm) ELSE 0 END AS share
+  FROM all_series v JOIN all_series r USING (geo_value, disease, reference_date)
+  WHERE r.report_date - v.report_date BETWEEN 14 AND 42 AND v.report_date - 1 - reference_date BETWEEN 0 AND 13
+    AND v.confirm IS NOT NULL AND r.confirm IS NOT NULL
+  GROUP BY ALL
+), grid AS (SELECT *, unnest(range(14))::INT AS lag FROM (SELECT report_date, geo_value, disease, sum(n)::INT AS n_days FROM pairs GROUP BY ALL)),
+reported AS (
+  SELECT g.*, CASE WHEN lag = 13 THEN 1 ELSE least(1, greatest(0, max(coalesce(share, 0)) OVER (
+           PARTITION BY report_date, geo_value, disease ORDER BY lag))) END AS f
+  FROM grid g LEFT JOIN pairs p USING (report_date, geo_value, disease, lag)
+), steps AS (SELECT *, f - lag(f, 1, 0) OVER (PARTITION BY report_date, geo_value, disease ORDER BY "lag") AS mass FROM reported)
+SELECT report_date, geo_value, disease, n_days, list(mass ORDER BY "lag") AS value FROM steps GROUP BY ALL"""

@@ -13,6 +13,7 @@ from tests.compare import assert_same, duck
 CASES = [
     (surveillance.facility_activity_by_disease, surveillance.FACILITY_ACTIVITY_BY_DISEASE_SQL),
     (parameters.truncation_adjusted_series, parameters.TRUNCATION_ADJUSTED_SERIES_SQL),
+    (parameters.truncation_from_vintages, parameters.TRUNCATION_FROM_VINTAGES_SQL),
     (archive.nowcast_scores, archive.NOWCAST_SCORES_SQL),
     (archive.rerun_rt_changes, archive.RERUN_RT_CHANGES_SQL),
     (archive.release_table_by_vintage, archive.RELEASE_TABLE_BY_VINTAGE_SQL),

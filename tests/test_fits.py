@@ -4,8 +4,11 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rtspark.operators import posterior as O
 from rtspark.plans import fits as P
+from rtspark.sources import tables
 from tests.compare import assert_same, duck
 
 
@@ -238,3 +241,14 @@ def test_release_table_blanks_low_counts(spark, folder):
                               "sampler_health"])
 def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_samples_are_dated_draws_and_observations(spark, odd_dir):
+    draws, observations = tables.posterior_draws(spark, odd_dir), tables.fit_observations(spark, odd_dir)
+    dates = O.date_map(tables.fit_dates(spark, odd_dir))
+    columns = ["job_id", "task_id", "time", "_variable", "_chain", "_iteration", "_draw", "value", "reference_date"]
+    dated = O.long_draws(draws).join(dates, on=["job_id", "task_id", "_variable", "time"], how="left")
+    want = dated.unionByName(O.observation_rows(observations, dates), allowMissingColumns=True).withColumn(
+        "_variable", O.standard_name(F.col("_variable"))).select(columns)
+    got = P.posterior_samples(spark, odd_dir).select(columns)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
