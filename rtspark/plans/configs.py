@@ -35,6 +35,14 @@ def valid_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.typed_tasks(checked, with_extras=True)
 
 
+def stored_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid tasks as a new table in the shared folder, for jobs that read them several times:
+    configs are parsed once, and the planner knows how few tasks there are."""
+    path = scratch_path(spark, "tasks")
+    valid_tasks(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def metadata_records(tasks: DataFrame) -> DataFrame:
     """One flat metadata record per task run with the paths of its outputs."""
     job, task = F.col("job_id"), F.col("task_id")
@@ -64,7 +72,7 @@ def run_metadata_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameters_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    tasks = valid_tasks(spark, data_dir)
+    tasks = stored_tasks(spark, data_dir)
     return TC.attach_parameters(tasks, tables.delay_parameters(spark, data_dir))
 
 
@@ -77,7 +85,7 @@ def task_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_preflight_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ready or failed per valid task: missing data, gaps or unusable distributions."""
-    tasks = valid_tasks(spark, data_dir)
+    tasks = stored_tasks(spark, data_dir)
     attached = TC.attach_parameters(tasks, tables.delay_parameters(spark, data_dir))
     return TC.preflight(tasks, attached, TC.observed_days(tables.facility_visits(spark, data_dir), tasks))
 

@@ -180,15 +180,13 @@ FROM marked GROUP BY report_date, geo_value, disease""")
 def model_input_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full 56-day calendar per series with model time 1..56; masked and missing
     days are NULL, zeros stay zero."""
-    masked = masked_series_of(spark, data_dir)
-    keys = masked.select(*S.SERIES_KEYS).distinct()
-    days = F.sequence(window_start(F.col("report_date"), WINDOW_DAYS), window_end(F.col("report_date")))
-    calendar = keys.select(*S.SERIES_KEYS, F.explode(days).alias("reference_date"))
-    calendar = calendar.withColumn(
-        "time", (F.datediff(F.col("reference_date"), window_start(F.col("report_date"), WINDOW_DAYS)) + 1).cast("int"))
-    joined = calendar.join(masked.select(*S.SERIES_KEYS, "reference_date", "confirm"),
-                           on=S.SERIES_KEYS + ["reference_date"], how="left")
-    return joined.select(*S.SERIES_KEYS, "reference_date", "time", "confirm")
+    day = F.struct("reference_date", "confirm")
+    series = (masked_series_of(spark, data_dir).groupBy(*S.SERIES_KEYS)
+              .agg(F.map_from_entries(F.collect_list(day)).alias("seen")))
+    calendar = F.sequence(window_start(F.col("report_date"), WINDOW_DAYS), window_end(F.col("report_date")))
+    return (series.select(*S.SERIES_KEYS, "seen", F.posexplode(calendar).alias("position", "reference_date"))
+            .select(*S.SERIES_KEYS, "reference_date", (F.col("position") + 1).alias("time"),
+                    F.try_element_at("seen", "reference_date").alias("confirm")))
 
 
 MODEL_INPUT_CALENDAR_SQL = _with("""

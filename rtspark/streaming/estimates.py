@@ -60,8 +60,8 @@ def series_tasks(series: DataFrame, params: DataFrame, settings: dict | None = N
 def estimate_vintages(visits: DataFrame, exclusions: DataFrame, params: DataFrame, output: str, settings: dict | None = None) -> None:
     """Estimate all series of the given vintages and replace their outputs below ``output``."""
     spark, root = visits.sparkSession, scratch_path(visits.sparkSession, "vintage-fits")
-    series = E._written(S.apply_exclusions(S.daily_series(S.window_counts(visits)), exclusions), f"{root}/masked")
-    tasks = E._written(series_tasks(series, params, settings), f"{root}/tasks")
+    series = E.written(S.apply_exclusions(S.daily_series(S.window_counts(visits)), exclusions), f"{root}/masked")
+    tasks = E.written(series_tasks(series, params, settings), f"{root}/tasks")
     key = ["job_id", "task_id"]
     of_task = tasks.select(*key, *S.SERIES_KEYS)
     run = E.fit_series(spark, tasks, of_task.join(series, on=S.SERIES_KEYS).select(*key, "reference_date", "confirm"), params, root)

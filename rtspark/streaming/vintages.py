@@ -49,9 +49,10 @@ def start_vintage_stream(spark: SparkSession, landing: str, exclusions: DataFram
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch may hold only some files of a vintage, so each vintage that it touches is
         # counted from all files landed so far; the last of its batches sees it whole.
+        # Its few report dates are literals, so the scan skips the files of all other vintages.
+        vintages = [r.report_date for r in batch.select("report_date").distinct().collect()]
         landed = batch.sparkSession.read.schema(VISITS_SCHEMA).parquet(landing)
-        vintages = batch.select("report_date").distinct()
-        out = flagged_series(landed.join(vintages, on="report_date", how="left_semi"), exclusions)
+        out = flagged_series(landed.filter(F.col("report_date").isin(vintages)), exclusions)
         (out.select(*[f.name for f in OUTPUT_SCHEMA.fields]).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(output))
 
