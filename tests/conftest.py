@@ -2,6 +2,9 @@ import os
 
 import pytest
 
+# NumPy's own threads may hang in a process that has started Spark.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
