@@ -18,12 +18,20 @@ def fit_logistic(x: np.ndarray, positive: np.ndarray, total: np.ndarray, penalty
     spread = np.sqrt(np.average((x - mean) ** 2, 0, total))
     spread[spread == 0] = 1.0
     rows = np.column_stack([np.ones(len(x)), (x - mean) / spread])
+
+    def loss(weights: np.ndarray) -> float:
+        odds = rows @ weights
+        return total @ np.logaddexp(0, odds) - positive @ odds + penalty / 2 * weights[1:] @ weights[1:]
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         gradient = rows.T @ (positive - total * p) - penalty * np.r_[0, weights[1:]]
         hessian = (rows * (total * p * (1 - p))[:, None]).T @ rows + penalty * np.eye(len(weights))
         step = np.linalg.solve(hessian, gradient)
-        weights += step * min(1.0, 4.0 / max(np.abs(step).max(), 1e-12))
+        # Shorter steps where the full one would overshoot.
+        while np.abs(step).max() > 1e-8 and not loss(weights + step) <= loss(weights):
+            step /= 2
+        weights += step
         if np.abs(step).max() < 1e-8:
             break
     slopes = weights[1:] / spread

@@ -14,111 +14,102 @@ from rtspark.llm.tables import fold, written
 from rtspark.llm.words import PUNCTUATION, chunks, word_hashes
 from rtspark.session import ship_package
 
-# Words with evidence are marked in a bitmap of this many places, so that what the tasks are sent
-# stays at 8 MB. Other words that share a place only cost a row; the join by word drops them.
-MARKS = 1 << 26
+# About this many labelled documents, drawn by hash, make up the class models at most. Together
+# with the discount it bounds the words that tasks are sent.
+LEARNED = 20_000
 DISCOUNT = 2.0
 # Most words differ a little between the classes by chance alone. Only what a word's
-# log-likelihood difference has beyond this many nats counts for a text.
+# log-likelihood difference has beyond this many nats, in either direction, counts for a text.
 MARGIN = 2.0
 LEAST_EVIDENCE = 1e-3
 
 
 def _count(batches):
-    """Counts by word: toxic and other documents that hold it (without a previous word), and a row
-    for each word that came before it. Texts without a class only add to the latter."""
+    """Documents that hold each word: all, toxic ones and other ones of the learning sample."""
     for rows, data, offsets in chunks(batches, "text"):
         words, at = word_hashes(data, offsets, PUNCTUATION)
-        if not len(words):
-            continue
         distinct, place = np.unique(words, return_inverse=True)
-        # The start of a text counts as a word before all others.
-        previous = np.concatenate(([0], place[:-1] + 1))
-        previous[at[:-1][at[:-1] < len(words)]] = 0
-        before, word = np.divmod(np.unique(previous * len(distinct) + place), len(distinct))
-        toxic = rows.column("toxic").fill_null(-1).to_numpy()
-        text, held = np.divmod(np.unique(np.repeat(np.arange(len(rows)), np.diff(at)) * len(distinct) + place), len(distinct))
-        documents = [np.bincount(held[toxic[text] == label], minlength=len(distinct)) for label in (0, 1)]
-        labelled = np.flatnonzero(documents[0] + documents[1])
-        none = np.zeros(len(word), np.int64)
-        hashes = np.concatenate(([np.uint64(0)], distinct)).view(np.int64)
+        text, held = np.divmod(np.unique(np.repeat(np.arange(len(rows)), np.diff(at)) * len(distinct) + place), max(len(distinct), 1))
+        label = rows.column("toxic").fill_null(-1).to_numpy()[text]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((hashes[word + 1], hashes[labelled + 1]))),
-             pa.concat_arrays([pa.array(hashes[before]), pa.nulls(len(labelled), pa.int64())]),
-             pa.array(np.concatenate((none, documents[1][labelled]))), pa.array(np.concatenate((none, documents[0][labelled])))],
-            ["word", "previous", "toxic", "other"])
+            [pa.array(distinct.view(np.int64)),
+             *[pa.array(np.bincount(held[of], minlength=len(distinct))) for of in (slice(None), label == 1, label == 0)]],
+            ["word", "documents", "toxic", "other"])
 
 
-def _evidence(counts: DataFrame) -> DataFrame:
-    """``(word, weight)`` of the words whose log-likelihood difference goes beyond the margin.
+def word_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  learned: int = LEARNED) -> DataFrame:
+    """``(word, weight)``: how much likelier a word is in toxic texts (above 0) or in others (below).
 
-    Both class models discount their counts and give the freed mass to one shared model, in
-    which a word weighs by the number of words it was seen after, not by how often.
+    Words are 64-bit hashes. Both class models count the documents that hold a word, discount
+    the counts, and give the freed mass to one shared model. There a word weighs by the number of
+    documents it appears in, over all of ``docs``, so that a rare expression is smoothed by
+    what the whole corpus knows of it. The weight is what the difference of log-likelihoods has
+    beyond the margin; words without one are left out, as are those under the discount in
+    both classes.
+
+    ``labels`` holds (id, toxic) with 1 or 0. About ``learned`` of them are used at most, which
+    bounds the result; the shared counts cover every text.
     """
+    ship_package(docs.sparkSession)
+    known = (labels.select(labels[id_col].alias("key"), labels["toxic"].cast("int").alias("toxic"))
+             .where("key is not null and toxic is not null").dropDuplicates(["key"]))
+    share = min(1.0, learned / max(known.count(), 1))
+    drawn = F.pmod(F.xxhash64(F.lit("learned"), "key"), F.lit(1 << 20)) < int(share * (1 << 20))
+    counts = written(
+        docs.select(docs[id_col].alias("key"), docs[text_col].cast("string").alias("text"))
+        # Bounded by ``learned``, so every task can hold it and no text is shuffled.
+        .join(F.broadcast(known.where(drawn)), "key", "left").select("text", "toxic")
+        .mapInArrow(_count, "word long, documents long, toxic long, other long")
+        .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("documents", "toxic", "other")]), "word-counts")
+
     kept = lambda label: F.greatest(F.col(label) - DISCOUNT, F.lit(0.0))
-    totals = counts.agg(F.sum("contexts").alias("contexts"),
-                        *[F.sum(label).alias(label) for label in ("toxic", "other")],
+    totals = counts.agg(*[F.sum(c).alias(c) for c in ("documents", "toxic", "other")],
                         *[F.sum(kept(label)).alias(f"kept_{label}") for label in ("toxic", "other")]).first()
 
     def log_likelihood(label: str) -> Column:
         total = max(totals[label] or 0, 1)
         freed = 1 - (totals[f"kept_{label}"] or 0) / total
-        return F.log(kept(label) / total + freed * F.col("contexts") / max(totals["contexts"] or 0, 1))
+        return F.log(kept(label) / total + freed * F.col("documents") / max(totals["documents"] or 0, 1))
 
-    return counts.select("word", (log_likelihood("toxic") - log_likelihood("other") - MARGIN).alias("weight")).where("weight > 0")
+    difference = log_likelihood("toxic") - log_likelihood("other")
+    return (counts.where(F.greatest("toxic", "other") > DISCOUNT)
+            .select("word", (F.signum(difference) * (F.abs(difference) - MARGIN)).alias("weight"), difference.alias("difference"))
+            .where(F.abs("difference") > MARGIN).select("word", "weight"))
 
 
-def _marked(batches, marks: np.ndarray):
-    """Number of words of each text, and those of its words that are marked."""
+def _weigh(batches, words: np.ndarray, weights: np.ndarray):
+    """``(key, x)``: the logarithm of each text's toxic evidence per word, after that for ordinary text is taken off."""
     for rows, data, offsets in chunks(batches, "text"):
-        words, at = word_hashes(data, offsets, PUNCTUATION)
-        place = (words & np.uint64(MARKS - 1)).astype(np.int64)
-        hits = np.flatnonzero((marks[place >> 6] >> (place & 63)) & 1)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("key"), pa.array(np.diff(at)),
-             pa.ListArray.from_arrays(pa.array(np.searchsorted(hits, at).astype(np.int32)), pa.array(words[hits].view(np.int64)))],
-            ["key", "n_words", "words"])
-
-
-def _log_evidence(rows: DataFrame, evidence: DataFrame) -> DataFrame:
-    """``(key, x)`` for every ``(key, text)``: the logarithm of the text's evidence per word."""
-    place = F.col("word").bitwiseAND(F.lit(MARKS - 1))
-    bits = (evidence.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
-    marks = np.zeros(MARKS // 64, np.int64)
-    marks[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    key_type = rows.schema["key"].dataType.simpleString()
-    texts = written(rows.mapInArrow(partial(_marked, marks=marks), f"key {key_type}, n_words long, words array<long>")
-                    .withColumn("row", F.monotonically_increasing_id()), "marked-words")
-    sums = (texts.select("row", F.explode("words").alias("word")).join(evidence, "word")
-            .groupBy("row").agg(F.sum("weight").alias("weight")))
-    per_word = F.coalesce("weight", F.lit(0.0)) / F.greatest("n_words", F.lit(1))
-    return texts.join(sums, "row", "left").select("key", F.log(per_word + LEAST_EVIDENCE).alias("x"))
-
-
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        found, at = word_hashes(data, offsets, PUNCTUATION)
+        place = np.searchsorted(words, found)
+        sums = np.concatenate(([0.0], np.cumsum(np.where(words[place] == found, weights[place], 0.0))))
+        per_word = np.diff(sums[at]) / np.maximum(np.diff(at), 1)
+        yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(np.log(np.maximum(per_word, 0) + LEAST_EVIDENCE))], ["key", "x"])
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   learned: int = LEARNED) -> DataFrame:
     """``(id, score)`` for every row: the probability that the whole text is toxic.
 
-    ``labels`` holds (id, toxic) with 1 or 0 for the documents to learn from. Three quarters of
-    them, drawn by hash, make up the class models, and every text adds to the shared one; the
-    last quarter sets how evidence turns into a probability. Without labels of both
-    classes, the score is the share of toxic labels. Null and empty texts have no evidence and
-    the lowest score. Repeated labels count once. Other columns are not read.
+    A text's log-likelihoods under a toxic and an ordinary word model are compared per word
+    (see ``word_evidence``). ``labels`` holds (id, toxic) with 1 or 0 for the documents to learn
+    from: three quarters of them, drawn by hash, are for the models, of which about ``learned``
+    are used at most; the last quarter sets how evidence turns into a probability. Without
+    labels of both classes, the score is the share of toxic labels. Null and empty texts have
+    no evidence and the lowest score. Repeated labels count once. Other columns are not read.
     """
-    ship_package(docs.sparkSession)
-    rows = docs.select(docs[id_col].alias("key"), docs[text_col].cast("string").alias("text"))
+    known = labels.select(labels[id_col].alias("key"), labels["toxic"].cast("int").alias("toxic")).where("toxic is not null")
     calibrates = F.crc32(F.concat(F.lit("calibration "), F.col("key").cast("string")).cast("binary")) % 4 == 0
-    known = (labels.select(labels[id_col].alias("key"), labels["toxic"].cast("int").alias("toxic"))
-             .where("toxic is not null").dropDuplicates(["key"]))
-    # Merged at every size: labels grow with the documents.
-    counts = (rows.join(known.where(~calibrates).hint("merge"), "key", "left").select("text", "toxic")
-              .mapInArrow(_count, "word long, previous long, toxic long, other long")
-              .groupBy("word", "previous").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
-                                   F.count("previous").alias("contexts")))
-    evidence = written(_evidence(written(counts, "word-counts")), "word-evidence")
-    weighed = written(_log_evidence(rows, evidence), "evidence")
-    seen = (weighed.join(known.where(calibrates), "key").groupBy(F.round("x", 2).alias("x"))
+    evidence = word_evidence(docs.select(docs[id_col].alias("key"), docs[text_col].alias("text")), known.where(~calibrates),
+                             "key", "text", learned).toPandas().sort_values("word", key=lambda c: c.to_numpy().view(np.uint64))
+    # The last entry has no weight; words beyond all others fall on it.
+    words = np.append(evidence["word"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
+    weigh = partial(_weigh, words=words, weights=np.append(evidence["weight"].to_numpy(float), 0.0))
+    key_type = docs.schema[id_col].dataType.simpleString()
+    weighed = written(docs.select(docs[id_col].alias("key"), docs[text_col].cast("string").alias("text"))
+                      .mapInArrow(weigh, f"key {key_type}, x double"), "evidence")
+    seen = (weighed.join(known.where(calibrates).dropDuplicates(["key"]), "key").groupBy(F.round("x", 2).alias("x"))
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas())
     intercept, slope = fit_logistic(seen["x"].to_numpy(float)[:, None], seen["toxic"].to_numpy(float),
                                     seen["n"].to_numpy(float))

@@ -9,7 +9,7 @@ import pytest
 from rtspark.llm.language import code_lengths, document_languages, identify_languages, learn_languages
 from rtspark.llm.quality import document_quality, marginals, score_quality
 from rtspark.llm.token_counts import TokenTree, count_tokens, edit, leaves, recount_edited
-from rtspark.llm.toxicity import document_toxicity, score_toxicity
+from rtspark.llm.toxicity import document_toxicity, score_toxicity, word_evidence
 from rtspark.llm.words import PUNCTUATION, word_hashes
 
 
@@ -42,6 +42,30 @@ def test_words_with_similar_hashes_keep_their_own_evidence(spark, documents):
     assert all((r.score > 0.5) == (r.doc_id % 4 == 0) for r in score_toxicity(documents(rows), labels).collect())
 
 
+def test_word_evidence_matches_a_count_in_plain_python(spark, documents):
+    r = random.Random(8)
+    words = [f"w{k}" for k in range(30)]
+    # Made-up texts: toxic ones hold words 20-29, others 10-19, and both the first ten.
+    toxic = {i: int(i % 3 == 0) for i in range(240)}
+    texts = {i: " ".join(r.choices(words[:10] + words[10 + 10 * toxic[i]:20 + 10 * toxic[i]], k=r.choice([0, 3, 12]))) for i in toxic}
+    labels = spark.createDataFrame([(i, t) for i, t in toxic.items() if i % 4], "doc_id long, toxic int")
+    held = {w: [{i for i, text in texts.items() if w in text.split() and keep(i)}
+                for keep in (lambda i: True, lambda i: i % 4 and toxic[i], lambda i: i % 4 and not toxic[i])] for w in words}
+    everywhere = sum(len(h[0]) for h in held.values())
+
+    def likelihood(word, c):
+        total, kept = sum(len(h[c]) for h in held.values()), sum(max(len(h[c]) - 2, 0) for h in held.values())
+        return max(len(held[word][c]) - 2, 0) / total + (1 - kept / total) * len(held[word][0]) / everywhere
+
+    differences = {w: np.log(likelihood(w, 1) / likelihood(w, 2)) for w in words if max(len(held[w][1]), len(held[w][2])) > 2}
+    want = {w: d - 2 * np.sign(d) for w, d in differences.items() if abs(d) > 2}
+    names = " ".join(words).encode()
+    hashes, _ = word_hashes(np.frombuffer(names, np.uint8), np.array([0, len(names)]), PUNCTUATION)
+    name = dict(zip(hashes.view(np.int64).tolist(), words, strict=True))
+    got = {name[row.word]: row.weight for row in word_evidence(documents(texts.items()), labels).collect()}
+    assert got == pytest.approx(want) and min(want.values()) < 0 < max(want.values())
+
+
 def test_scores_of_odd_tables(spark, documents):
     rows = [(1, None), (2, ""), (2, ""), (None, "a b"), (3, "!!! 12"), (4, "word " * 100_000)]
     for score, column in ((score_toxicity, "toxic"), (score_quality, "quality")):
