@@ -14,9 +14,13 @@ KNOWN_FORMS = {
 }
 WINDOW = 24
 CANDIDATE = f"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-# Bits a character that some window must exceed. Random strings of 24 characters have about
-# 3.4 (hexadecimal) and 4.3 bits (base 64); words and paths of that length stay below 4.
-LEAST_BITS = {"hexadecimal": 3.1, "mixed": 4.05}
+# Alphabet: pattern, and the bits a character that some window must exceed, which 95% of random
+# strings of 24 characters do. The first alphabet that fits a string counts.
+ALPHABETS = {
+    "hexadecimal": ("^([0-9a-f]+|[0-9A-F]+)$", 3.1),
+    "digits and letters of one case": ("^([0-9a-z]+|[0-9A-Z]+)=*$", 3.65),
+    "mixed": ("", 4.0),
+}
 # High entropy without secrecy: UUIDs, file paths and dashed names, runs of the alphabet.
 ALLOWED = (
     "(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
@@ -76,7 +80,7 @@ def _random_looking(span: Column, allowed: tuple[str, ...]) -> Column:
     listed = F.lit(False)
     for pattern in allowed:
         listed = listed | string.rlike(pattern)
-    least = (F.when(string.rlike("^[0-9a-fA-F]+$"), LEAST_BITS["hexadecimal"]).otherwise(LEAST_BITS["mixed"]))
+    least = F.coalesce(*[F.when(string.rlike(pattern), bits) for pattern, bits in ALPHABETS.values()])
     mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]")
     return F.when(mixed & ~listed, _highest_entropy(string) > least).otherwise(False)
 
@@ -88,7 +92,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spans`` is an array of (start, end, kind) by start, then kind: ``assign`` (a value given
     to a password-like name), ``access`` (an access key id), ``hex`` (long lower-case
     hexadecimal) and ``entropy``: other strings of 24 or more characters with digits and
-    letters, one window of which has the entropy of a random string. Strings that match one
+    letters, one window of which has the entropy of a random string of its alphabet. Strings that match one
     of the ``allowed`` patterns are no entropy spans, nor are those that overlap another span.
     Positions count code points, end exclusive. A null or empty text has no spans.
     """

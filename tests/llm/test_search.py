@@ -1,6 +1,7 @@
 """Top-k search, decontamination, credentials and mixing on small tables."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -50,6 +51,32 @@ def test_secret_spans(documents):
                    6: [(0, 16, "access")], 7: []}
 
 
+def test_known_forms_match_a_search_in_plain_python(documents):
+    # Made-up fragments, joined at random; the last text holds hundreds of matches.
+    r = random.Random(2)
+    pieces = ["password: ", "api_key='", "TOKEN=", "AKIA", "Z9" * 6, "0af3" * 8, "x", " ", "é", "\n", "abcdefgh", "q7Rk2ZpX9vLw4NtB8sYd3MfH6j", '"']
+    texts = ["".join(r.choices(pieces, k=n)) for n in [*[12] * 150, 300, 3_000]]
+    patterns = {"assign": (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 1, 8),
+                "access": ("AKIA[A-Z0-9]+", 0, 0, 16), "hex": ("[0-9a-f]+", 0, 0, 32)}
+    for row in find_secrets(documents(enumerate(texts))).collect():
+        text = texts[row.doc_id]
+        known = [(m.start(), m.end(), kind) for kind, (pattern, flags, group, least) in patterns.items()
+                 for m in re.finditer(pattern, text, flags) if len(m[group]) >= least]
+        assert [tuple(s) for s in row.spans if s.kind != "entropy"] == sorted(known, key=lambda s: (s[0], list(patterns).index(s[2])))
+        taken = np.zeros(len(text) + 1, bool)
+        for begin, end, _ in known:
+            taken[begin:end] = True
+        assert not any(taken[s.start:s.end].any() for s in row.spans if s.kind == "entropy")
+
+
+def test_random_strings_of_every_alphabet_are_found(documents):
+    r = random.Random(1)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for alphabet in (lower + digits, upper + "234567", digits + "ABCDEF", lower + upper + digits):
+        found = find_secrets(documents((i, "".join(r.choices(alphabet, k=24))) for i in range(400))).collect()
+        assert sum(bool(row.spans) for row in found) >= 360
+
+
 def test_mixing_reaches_the_target_weights(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "big").otherwise("small").alias("source"),
                                       F.lit("x").alias("copy"))
