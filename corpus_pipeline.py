@@ -38,15 +38,29 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
             .select(docs.columns))
 
 
+def _texts_to_compare(docs: DataFrame, raw: DataFrame) -> DataFrame:
+    """The documents' texts as (item, text), and the raw texts of those that were changed since.
+
+    An item is twice the document's id, plus one for a raw text.
+    """
+    digest = lambda df, name: df.select("doc_id", F.xxhash64("text").alias(name))
+    changed = written(digest(docs, "now").join(digest(raw, "before"), "doc_id").where("now <> before").select("doc_id").distinct(), "changed")
+    items = lambda df, k: df.select((F.shiftleft("doc_id", 1) + k).alias("item"), "text")
+    return items(docs, 0).union(items(raw.join(changed, "doc_id", "left_semi"), 1))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document here of each near-duplicate group of the raw documents.
+    """Documents without a near copy among the earlier ones here.
 
-    Copies are compared as they came: without their shared lines, what is left of them no longer
-    looks alike. Documents that aren't among the raw ones stay.
+    Texts are compared as they are now. Those that lost lines are also compared as they came, since
+    what is left of a copy without its shared lines no longer looks like the original.
     """
-    raw = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    groups = written(near_duplicates(raw).select("doc_id", "component_id").distinct(), "groups")
-    here = written(docs.select("doc_id").distinct().join(groups, "doc_id"), "groups-here")
+    docs_now = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    raw = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = near_duplicates(_texts_to_compare(docs_now, raw), id_col="item")
+    groups = written(found.select(F.col("item").bitwiseAND(F.lit(-2).cast("long")).alias("node"), "component_id").distinct(), "groups")
+    ids = docs.select("doc_id").distinct().withColumn("node", F.shiftleft(F.col("doc_id").cast("long"), 1))
+    here = written(ids.join(groups, "node").select("doc_id", "component_id").distinct(), "groups-here")
     first = written(here.groupBy("component_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("component_id", "first"), "first-of-groups")
     return _without(docs, here.join(first, "component_id").where("doc_id > first"))

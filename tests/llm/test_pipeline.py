@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -48,3 +49,12 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, corpus):
 
 def test_stages_take_empty_tables(spark, corpus):
     assert corpus_pipeline.run(spark, corpus(False)).count() == 0
+
+
+def test_near_copies_are_found_in_texts_as_earlier_stages_left_them(spark, corpus):
+    folder = corpus(True)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id IN (1, 3, 4, 7, 100)")
+    # Made up for the test: an earlier stage left the same words of documents 4 and 7, and little of document 3.
+    left = F.when(F.col("doc_id").isin(4, 7), "one two three four five six seven").when(F.col("doc_id") == 3, "rest").otherwise(F.col("text"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.withColumn("text", left), folder)
+    assert {row.doc_id for row in kept.collect()} == {1, 4, 100}
