@@ -44,3 +44,10 @@ def test_whole_vintages_are_estimated_once(spark, tmp_path):
     assert rows.filter("confirm is null").count() == 1
     left = {(r.disease, r.code) for r in spark.read.schema(SE.LEFT_OUT_SCHEMA).parquet(f"{output}/left_out").collect()}
     assert left == {("Influenza", "generation_interval:not_one_row_returned"), ("Influenza", "delay:not_one_row_returned")}
+
+
+def test_a_larger_piece_is_landed_in_more_files_of_the_same_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SE, "ROWS_A_FILE", 50)
+    SE.land_piece(spark.sql(VISITS), str(tmp_path / "landing"))
+    rows = [r["count"] for r in spark.read.parquet(str(tmp_path / "landing")).groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 3 * 2 * 56 and max(rows) < 2 * 50 + 25
