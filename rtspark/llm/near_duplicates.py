@@ -113,9 +113,9 @@ def _shingle_sets(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
     marks = np.zeros(MARKS // 64, np.int64)
     marks[bits["word"]] = bits["bits"]
-    sets = written(texts.where("id is not null").select("id", "text", place)
-                   .mapInArrow(partial(_sets, width=width, marks=marks), "id long, shingles array<long>"), "shingles")
-    return sets.dropDuplicates(["id"])
+    # Not written: a join shuffles them once for both sides, and that is all the room they take.
+    return (texts.where("id is not null").select("id", "text", place)
+            .mapInArrow(partial(_sets, width=width, marks=marks), "id long, shingles array<long>").dropDuplicates(["id"]))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

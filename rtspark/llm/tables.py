@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rtspark.session import scratch_path
+from rtspark.session import scratch_path, with_conf
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -13,11 +13,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage (a lost executor costs a re-read, not a recomputation) and
     gives the planner the table's true size, so that it broadcasts small ones by
-    itself and shuffles the others.
+    itself and shuffles the others. What was shuffled for the table is removed as soon as it is written.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    with with_conf(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -1,10 +1,16 @@
 """Near duplicates, repeated lines and components against brute force."""
 
+import glob
 import random
+import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from rtspark.llm.components import connected_components
 from rtspark.llm.lines import drop_repeated_lines
 from rtspark.llm.near_duplicates import near_duplicates
+from rtspark.llm.tables import written
 
 
 def _texts(seed=5):
@@ -72,3 +78,14 @@ def test_repeated_lines_stay_in_the_first_document(documents):
                    4: ("", 1, 1), None: ("a shared line!", 1, 0), 6: ("élan vital ici\nx", 2, 0),
                    7: ("Élan vital ici\nÉLAN VITAL ICI", 2, 0)}
     assert drop_repeated_lines(documents([])).count() == 0
+
+
+def test_what_a_written_table_shuffled_is_removed(spark):
+    kept = lambda: set(glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/**/shuffle_*.data", recursive=True))
+    before = kept()
+    assert written(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count(), "counts").count() == 100
+    until = time.monotonic() + 20
+    # The count itself has a shuffle of one file at most.
+    while len(kept() - before) > 1 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(kept() - before) <= 1
