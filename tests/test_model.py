@@ -85,6 +85,17 @@ def test_a_failing_task_is_an_issue_with_its_whole_message():
     assert "iter_warmup=-25" in out["message"].iloc[0]
 
 
+def test_draws_follow_from_the_stored_modes():
+    row, _ = _row(chains=2)
+    stored = next(FIT.fit_partition(iter([pd.DataFrame([row])])))
+    assert list(stored["kind"]) == ["fit"]
+    assert sum(np.size(x) for column in ("centres", "sizes", "evidence") for x in stored[column].iloc[0]) < 400
+    drawn = next(FIT.draw_partition(iter([stored]))).set_index("_variable")["days"]
+    for variable in ("R", "imputed_reports"):
+        chains = [FIT.fit_one_chain(row | {"_chain": chain}).query("_variable == @variable")["value"] for chain in (1, 2)]
+        assert (np.stack(list(drawn[variable])).T == np.stack(list(pd.concat(chains)))).all()
+
+
 def test_a_peak_of_infections_comes_back_on_its_day():
     delay = np.array([0.1, 0.2, 0.3, 0.2, 0.1, 0.1])
     infections = 10 + 200 * np.exp(-((np.arange(70) - 40) ** 2) / 18)
