@@ -10,7 +10,7 @@ from rtspark.errors import RtError
 from rtspark.functions.pmf import discretised_gamma
 from rtspark.sources import tables
 from rtspark.sources.configs import validation_issues
-from rtspark.sources.fit_tables import write_task_partitioned
+from rtspark.sources.fit_tables import publish_outputs, write_task_partitioned
 
 
 def test_text_after_the_object_makes_a_config_unparsed(spark):
@@ -48,6 +48,14 @@ def test_exploded_rows_are_written_in_order(spark, tmp_path):
         assert list(zip(found["time"], found["draw"], strict=True)) == [(t, d) for t in sorted(set(found["time"])) for d in range(1, 501)]
 
 
+def test_small_tables_of_many_tasks_are_written_by_several_spark_tasks(spark, tmp_path):
+    tasks = spark.range(40).selectExpr("'j' AS job_id", "concat('t', id) AS task_id", "id AS time", "'R' AS _raw_variable", "'d' AS diagnostic", "1D AS value")
+    publish_outputs(spark, str(tmp_path), tasks, tasks, tasks, tasks, explode=lambda rows: rows)
+    for table in ("samples", "summaries", "diagnostics"):
+        # A file's name starts with the number of the Spark task that wrote it.
+        assert len({file.split("/part-")[1][:5] for file in glob.glob(f"{tmp_path}/{table}/*/*/*.parquet")}) > 4
+
+
 def test_a_missing_table_is_a_coded_error(spark, tmp_path):
     with pytest.raises(RtError) as error:
         tables.facility_visits(spark, str(tmp_path))
