@@ -48,6 +48,15 @@ def test_exploded_rows_are_written_in_order(spark, tmp_path):
         assert list(zip(found["time"], found["draw"], strict=True)) == [(t, d) for t in sorted(set(found["time"])) for d in range(1, 501)]
 
 
+def test_draws_are_written_without_a_dictionary(spark, tmp_path):
+    draws = spark.range(40_000).selectExpr("'j' AS job_id", "'t' AS task_id", "rand(1) AS value", "array(rand(2)) AS other")
+    for name, table in {"samples": draws.drop("other"), "saved": draws.select("job_id", "task_id", draws.other.alias("value"))}.items():
+        write_task_partitioned(table, str(tmp_path / name), [])
+        files = glob.glob(f"{tmp_path}/{name}/*/*/*.parquet")
+        encodings = {e for file in files for e in pq.ParquetFile(file).metadata.row_group(0).column(0).encodings}
+        assert encodings and not any("DICTIONARY" in e for e in encodings)
+
+
 def test_small_tables_of_many_tasks_are_written_by_several_spark_tasks(spark, tmp_path):
     tasks = spark.range(40).selectExpr("'j' AS job_id", "concat('t', id) AS task_id", "id AS time", "'R' AS _raw_variable", "'d' AS diagnostic", "1D AS value")
     publish_outputs(spark, str(tmp_path), tasks, tasks, tasks, tasks, explode=lambda rows: rows)
