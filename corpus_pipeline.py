@@ -41,12 +41,13 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def _texts_to_compare(docs: DataFrame, raw: DataFrame) -> DataFrame:
     """The documents' texts as (item, text), and the raw texts of those that were changed since.
 
-    An item is twice the document's id, plus one for a raw text.
+    An item is twice the document's id, plus one for a raw text. Raw texts are written, since they are
+    read several times and each would shuffle the whole table anew.
     """
     digest = lambda df, name: df.select("doc_id", F.xxhash64("text").alias(name))
     changed = written(digest(docs, "now").join(digest(raw, "before"), "doc_id").where("now <> before").select("doc_id").distinct(), "changed")
     items = lambda df, k: df.select((F.shiftleft("doc_id", 1) + k).alias("item"), "text")
-    return items(docs, 0).union(items(raw.join(changed, "doc_id", "left_semi"), 1))
+    return items(docs, 0).union(items(written(raw.join(changed, "doc_id", "left_semi"), "raw-texts"), 1))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,11 +15,15 @@ compared with a hub of another group, and with another one in each further pass,
 pass finds no link. Hubs bring large groups together, but two texts in a crowd of near misses
 may never meet. So all classes whose buckets still hold several groups are at last joined
 exactly, on the rarest shingles of their sets.
+
+Shingle sets take more room than their texts. They are sent to their pairs in parts, so that the
+disk needed for shuffled data follows the size of the texts and not the number of pairs.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +47,9 @@ MARKS = 1 << 26
 BANDS = 32
 # A shingle that more classes hold is looked up in several parts, by different tasks.
 PART_MEMBERS = 1_000
+# At most half of the shingles of all texts are shuffled at once. Up to this many (256 MB) always are, since each
+# part reads all texts again.
+LEAST_ROOM = 1 << 25
 
 
 def _multipliers() -> np.ndarray:
@@ -94,7 +101,17 @@ def _sets(batches, width: int, marks: np.ndarray):
             ["id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _parts(rows: DataFrame, key: list[str], shingles: int, room: int) -> list[DataFrame]:
+    """The rows dealt out by their key, so that of all these shingles each part sends about ``room`` at most."""
+    parts = max(1, -(-shingles // room))
+    return [rows.where(F.pmod(F.xxhash64(*key), F.lit(parts)) == k) for k in range(parts)]
+
+
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int, room: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose full shingle sets are similar enough."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                        F.col("halves").alias(f"halves_{name}"))
@@ -102,8 +119,16 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: in
     near = written(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                    .where(shared >= LEAST_SHARED_HALVES).select("a", "b", "n_a", "n_b"), "candidates")
-    sets = _shingle_sets(near.select(F.col("a").alias("id")).union(near.select("b")), texts, width)
-    return _similar(near, sets, percent)
+    return _links(near, lambda part: _shingle_sets(part.select(F.col("a").alias("id")).union(part.select("b")), texts, width),
+                  percent, room)
+
+
+def _links(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, room: int) -> DataFrame:
+    """The similar ones of the written pairs, found and written part by part."""
+    # Each set is sent once by itself, and that of a once more with each pair.
+    sets = pairs.select("a", "n_a").union(pairs.select("b", "n_b")).distinct()
+    parts = _parts(pairs, ["a", "b"], _total(sets, "n_a") + _total(pairs, "n_a"), room)
+    return reduce(DataFrame.union, [written(_similar(part, sets_of(part), percent), "links") for part in parts])
 
 
 def _shingle_sets(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -156,6 +181,16 @@ def _table_keys(halves: DataFrame, components: DataFrame) -> DataFrame:
     return written(keys, "keys")
 
 
+def _regrouped(keys: DataFrame, components: DataFrame) -> DataFrame:
+    """The table keys with the present group of each class.
+
+    Groups only merge, so a bucket that held one group can't come to hold several.
+    """
+    present = components.select(F.col("node").alias("id"), F.col("component").alias("present"))
+    return written(keys.join(present, "id", "left")
+                   .select("id", "n_shingles", F.coalesce("present", "id").alias("component"), "key"), "keys")
+
+
 def _table_hubs(keys: DataFrame, step: int, percent: int) -> DataFrame:
     """Members of each table bucket that holds several groups, with a hub of another group."""
     preference = F.xxhash64("id", "key", F.lit(step))
@@ -169,7 +204,7 @@ def _table_hubs(keys: DataFrame, step: int, percent: int) -> DataFrame:
             .select(*_pair("id", "hub")).distinct())
 
 
-def _exact_links(keys: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _exact_links(keys: DataFrame, texts: DataFrame, width: int, percent: int, room: int) -> DataFrame:
     """All similar pairs of different groups among the classes that share a bucket with another group.
 
     Sets of n and m shingles are similar if they share at least s = percent (n + m) / (100 + percent).
@@ -182,20 +217,26 @@ def _exact_links(keys: DataFrame, texts: DataFrame, width: int, percent: int) ->
     sets = written(_shingle_sets(open_classes.select("id"), texts, width).join(open_classes, "id")
                    .select("id", "component", F.size("shingles").cast("long").alias("n"), "shingles"), "open-sets")
 
-    single = sets.select("id", "component", "n", F.explode("shingles").alias("shingle"))
-    members = single.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1")
+    members = written(sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("members"))
+                      .where("members > 1"), "shared-shingles")
     least_size = F.expr(f"({percent} * n + 99) div 100")
     first = lambda n, m: F.expr(f"{n} - ({percent} * ({n} + {m}) + {percent + 99}) div {percent + 100} + 1")
-    # Shingles of a single class come first and need no row.
-    ordered = (single.join(members, "shingle").groupBy("id", "component", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("shared"))
-               .withColumn("least_size", least_size)
-               .withColumn("alone", F.col("n") - F.size("shared"))
-               .withColumn("taken", F.greatest(first("n", "least_size") - F.col("alone"), F.lit(0)).cast("int"))
-               .select("id", "component", "n", "least_size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("taken"))))
-               .select("id", "component", "n", "least_size", (F.col("alone") + F.col("pos") + 1).alias("position"), "col.shingle",
-                       F.expr(f"col.members div {PART_MEMBERS}").alias("last_part")))
-    ordered = written(ordered, "rare-shingles")
+
+    def rare_shingles(part: DataFrame) -> DataFrame:
+        # Shingles of a single class come first and need no row.
+        return (part.select("id", "component", "n", F.explode("shingles").alias("shingle")).join(members, "shingle")
+                .groupBy("id", "component", "n")
+                .agg(F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("shared"))
+                .withColumn("least_size", least_size)
+                .withColumn("alone", F.col("n") - F.size("shared"))
+                .withColumn("taken", F.greatest(first("n", "least_size") - F.col("alone"), F.lit(0)).cast("int"))
+                .select("id", "component", "n", "least_size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("taken"))))
+                .select("id", "component", "n", "least_size", (F.col("alone") + F.col("pos") + 1).alias("position"), "col.shingle",
+                        F.expr(f"col.members div {PART_MEMBERS}").alias("last_part")))
+
+    # On its way to its count and back, a shingle takes the room of four.
+    ordered = reduce(DataFrame.union, [written(rare_shingles(part), "rare-shingles")
+                                       for part in _parts(sets, ["id"], 4 * _total(sets, "n"), room)])
 
     # The larger set of a pair looks for the smaller one.
     band = lambda size: F.floor(F.log(size) * BANDS)
@@ -213,7 +254,7 @@ def _exact_links(keys: DataFrame, texts: DataFrame, width: int, percent: int) ->
              .where("component_a <> component_b and n_b >= least_size and (n_b < n_a or n_b = n_a and b < a)")
              .where((F.col("position_a") <= first("n_a", "n_b")) & (F.col("position_b") <= first("n_b", "n_a")))
              .select("a", "b", "n_a", "n_b").distinct())
-    return _similar(written(pairs, "candidates"), sets, percent)
+    return _links(written(pairs, "candidates"), lambda part: sets, percent, room)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -226,13 +267,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whether that is the row's own. Null and blank texts have an empty set and stand alone.
     An id stands for one text: repeated rows return repeated rows, and of different texts
     under one id a single one is compared. Rows without an id are in no group and are kept.
-    Other columns are not read.
+    Other columns are not read. ``docs`` is read in each pass, so write it first if it comes out of a join.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = "id long, n_shingles long, digest_1 long, digest_2 long, halves array<long>"
     signed = written(texts.mapInArrow(partial(_signatures, width=width), schema), "signatures")
 
+    room = max(LEAST_ROOM, _total(signed, "n_shingles") // 2)
+
     same = ["digest_1", "digest_2", "n_shingles"]
     filled = signed.where("n_shingles > 0 and id is not null")
     smallest = written(filled.groupBy(*same).agg(F.min("id").alias("class")), "classes")
@@ -244,16 +287,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = written(exploded.groupBy("half").agg(F.count("*").alias("members")).where("members > 1"), "common-halves")
     halves = written(exploded.join(common, "half").select("id", "n_shingles", "half", "members"), "halves")
 
-    links = written(_confirmed(_closest_hubs(halves), classes, texts, width, percent), "links")
+    links = _confirmed(_closest_hubs(halves), classes, texts, width, percent, room)
     components, step, found = connected_components(links), 0, True
+    keys = _table_keys(halves, components)
     while found:
-        keys = _table_keys(halves, components)
-        more = written(_confirmed(_table_hubs(keys, step, percent), classes, texts, width, percent), "links")
+        more = _confirmed(_table_hubs(keys, step, percent), classes, texts, width, percent, room)
         found, step = not more.isEmpty(), step + 1
         if found:
             links = links.union(more)
             components = connected_components(links)
-    more = written(_exact_links(keys, texts, width, percent), "links")
+            keys = _regrouped(keys, components)
+    more = _exact_links(keys, texts, width, percent, room)
     if not more.isEmpty():
         components = connected_components(links.union(more))
 

@@ -49,6 +49,16 @@ def test_near_duplicates_match_all_pairs(documents):
         assert got == _brute_force(rows, width)
 
 
+def test_near_duplicates_are_the_same_when_few_shingles_are_sent_at_once(documents, monkeypatch):
+    monkeypatch.setattr("rtspark.llm.near_duplicates.LEAST_ROOM", 1)
+    sent = []
+    monkeypatch.setattr("rtspark.llm.near_duplicates.written", lambda df, name: (sent.append(name), written(df, name))[1])
+    rows = list(enumerate(_texts()))
+    got = {r[0]: tuple(r)[1:] for r in near_duplicates(documents(rows), width=4).collect()}
+    assert got == _brute_force(rows, 4)
+    assert sent.count("links") > sent.count("candidates")
+
+
 def test_near_duplicates_in_a_crowd_of_near_misses(documents):
     # Made-up texts of 100 words, 86 of them in all texts (similarity 0.75); each of 60 pairs shares 3 more (0.802).
     passage = [f"common{k}" for k in range(86)]

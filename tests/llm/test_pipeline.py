@@ -58,3 +58,13 @@ def test_near_copies_are_found_in_texts_as_earlier_stages_left_them(spark, corpu
     left = F.when(F.col("doc_id").isin(4, 7), "one two three four five six seven").when(F.col("doc_id") == 3, "rest").otherwise(F.col("text"))
     kept = corpus_pipeline.drop_near_duplicates(spark, docs.withColumn("text", left), folder)
     assert {row.doc_id for row in kept.collect()} == {1, 4, 100}
+
+
+def test_texts_to_compare_are_joined_only_once(spark, corpus, capsys):
+    raw = spark.read.parquet(f"{corpus(True)}/documents.parquet").select("doc_id", "text")
+    left = raw.withColumn("text", F.when(F.col("doc_id") == 3, "rest").otherwise(F.col("text")))
+    texts = corpus_pipeline._texts_to_compare(left, raw)
+    assert {row.item for row in texts.where("item % 2 = 1").collect()} == {7}
+    texts.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
